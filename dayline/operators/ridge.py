@@ -4,12 +4,12 @@ Objective per group: sum over rows of (label - c - x.b)^2 + alpha * |b|^2,
 intercept c unpenalized, features unscaled, nulls imputed by the group's
 training medians. The closed form on centred data is
 
-    (n * Cov(x) + alpha * I) b = n * Cov(x, label),   c = mean(label) - mean(x).b
+    (Xc'Xc + alpha * I) b = Xc'yc,   c = mean(label) - mean(x).b
 
-Fitting is two Spark steps: one hash aggregation computes, per group, the
-means and all pairwise ``covar_pop`` of the imputed features (numerically
-stable, combined map-side, one row per group out of the shuffle); then a
-``mapInPandas`` solves each group's p x p system. Scoring is a join of the
+Fitting is a map-side combine: each task reduces its imputed rows to one
+record of centred moments per group (count, means, p x p Gram matrix), the
+shuffle moves only those records, and a grouped step merges them with the
+pairwise moment update and solves the p x p system. Scoring is a join of the
 feature rows with the one-row-per-group model table and a JVM-side linear
 expression -- no Python on the scoring path.
 
@@ -25,7 +25,6 @@ import datetime as dt
 import json
 import warnings
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -76,21 +75,58 @@ def impute(df: DataFrame, medians: DataFrame, group: Sequence[str], feats: Seque
     return joined.withColumns({c: F.coalesce(F.col(c), F.col(f"m_{c}")) for c in feats})
 
 
-def _stats(imputed: DataFrame, group: Sequence[str], feats: Sequence[str]) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean_label")]
-    aggs += [F.avg(c).alias(f"mean_{i}") for i, c in enumerate(feats)]
-    aggs += [F.covar_pop(a, b).alias(f"cov_{i}_{j}")
-             for (i, a), (j, b) in combinations_with_replacement(list(enumerate(feats)), 2)]
-    aggs += [F.covar_pop(c, "label").alias(f"cxy_{i}") for i, c in enumerate(feats)]
-    return imputed.groupBy(*group).agg(*aggs)
+def _partial_schema(stacked: DataFrame, group: Sequence[str]) -> T.StructType:
+    arr = T.ArrayType(T.DoubleType())
+    return T.StructType([stacked.schema[k] for k in group] + [
+        T.StructField("n", T.LongType()), T.StructField("mean_x", arr), T.StructField("mean_y", T.DoubleType()),
+        T.StructField("m2", arr), T.StructField("mxy", arr)])
 
 
-def solve_ridge(n: int, means: np.ndarray, cov: np.ndarray, cxy: np.ndarray, mean_label: float,
-                alpha: float) -> tuple[np.ndarray, float]:
-    """Closed-form ridge on centred statistics; returns (coefficients, intercept)."""
-    p = len(means)
-    b = np.linalg.solve(n * cov + alpha * np.eye(p), n * cxy) if p else np.zeros(0)
-    return b, float(mean_label - means @ b)
+def gram_partials(imputed: DataFrame, group: Sequence[str], feats: Sequence[str]) -> DataFrame:
+    """Per Arrow batch and group: count, means and centred cross-products.
+
+    This is the map side of the fit: each task reduces its rows to one small
+    record per group (p means, p x p centred Gram matrix, p label products),
+    so the shuffle carries O(partitions x groups x p^2) numbers, never rows.
+    A feature null on a whole group (median null) enters as 0 and is dropped
+    when solving.
+    """
+    schema = _partial_schema(imputed, group)
+    cols = list(feats)
+
+    def partials(batches):
+        for pdf in batches:
+            out = []
+            for key, g in pdf.groupby(list(group), sort=False, dropna=False):
+                key = key if isinstance(key, tuple) else (key,)
+                X = np.nan_to_num(g[cols].to_numpy(dtype=float, na_value=np.nan), nan=0.0)
+                y = g["label"].to_numpy(dtype=float)
+                mx, my = X.mean(axis=0), y.mean()
+                Xc, yc = X - mx, y - my
+                out.append((*key, len(g), mx.tolist(), float(my), (Xc.T @ Xc).ravel().tolist(),
+                            (Xc.T @ yc).tolist()))
+            yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
+
+    return imputed.select(*group, *cols, "label").mapInPandas(partials, schema)
+
+
+def merge_partials(parts: pd.DataFrame, p: int) -> tuple[int, np.ndarray, float, np.ndarray, np.ndarray]:
+    """Combine partial moments (pairwise update of Chan, Golub and LeVeque)."""
+    n, mx, my = 0, np.zeros(p), 0.0
+    m2, mxy = np.zeros((p, p)), np.zeros(p)
+    for rec in parts.itertuples(index=False):
+        nb = int(rec.n)
+        mxb, myb = np.asarray(rec.mean_x, float), float(rec.mean_y)
+        m2b, mxyb = np.asarray(rec.m2, float).reshape(p, p), np.asarray(rec.mxy, float)
+        tot = n + nb
+        dx, dy = mxb - mx, myb - my
+        w = n * nb / tot
+        m2 = m2 + m2b + np.outer(dx, dx) * w
+        mxy = mxy + mxyb + dx * dy * w
+        mx = mx + dx * nb / tot
+        my = my + dy * nb / tot
+        n = tot
+    return n, mx, my, m2, mxy
 
 
 def fit_ridge(features: DataFrame, keys: Sequence[str], feats: Sequence[str], horizons: Sequence[int],
@@ -104,39 +140,30 @@ def fit_ridge(features: DataFrame, keys: Sequence[str], feats: Sequence[str], ho
     group = [*keys, "horizon"]
     stacked = stack_horizons(features, keys, feats, horizons)
     med = group_medians(stacked, group, feats, pooled=pooled)
-    stats = _stats(impute(stacked, med, group, feats), group, feats).join(med, group)
+    parts = gram_partials(impute(stacked, med, group, feats), group, feats)
     p = len(feats)
-    pairs = list(combinations_with_replacement(range(p), 2))
     schema = T.StructType(
-        [stats.schema[k] for k in group]
+        [stacked.schema[k] for k in group]
         + [T.StructField("n_train", T.LongType()), T.StructField("intercept", T.DoubleType())]
         + [T.StructField(f"b_{c}", T.DoubleType()) for c in feats]
         + [T.StructField(f"m_{c}", T.DoubleType()) for c in feats])
-
-    def solve_batches(batches):
-        for pdf in batches:
-            rows = []
-            for rec in pdf.to_dict("records"):
-                meds = np.array([np.nan if rec[f"m_{c}"] is None else rec[f"m_{c}"] for c in feats], float)
-                use = ~np.isnan(meds)
-                idx = np.flatnonzero(use)
-                cov = np.zeros((p, p))
-                for i, j in pairs:
-                    cov[i, j] = cov[j, i] = rec[f"cov_{i}_{j}"] if use[i] and use[j] else 0.0
-                means = np.array([rec[f"mean_{i}"] if use[i] else 0.0 for i in range(p)], float)
-                cxy = np.array([rec[f"cxy_{i}"] if use[i] else 0.0 for i in range(p)], float)
-                b, c = solve_ridge(int(rec["n"]), means[idx], cov[np.ix_(idx, idx)], cxy[idx],
-                                   float(rec["mean_label"]), alpha)
-                coefs = np.full(p, np.nan)
-                coefs[idx] = b
-                row = {k: rec[k] for k in group}
-                row.update({"n_train": int(rec["n"]), "intercept": c})
-                row.update({f"b_{f}": (None if np.isnan(v) else float(v)) for f, v in zip(feats, coefs)})
-                row.update({f"m_{f}": rec[f"m_{f}"] for f in feats})
-                rows.append(row)
-            yield pd.DataFrame(rows, columns=[f.name for f in schema.fields])
-
-    return stats.mapInPandas(solve_batches, schema)
+    names = [f.name for f in schema.fields]
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        first = pdf.iloc[0]
+        meds = np.array([np.nan if first[f"m_{c}"] is None else first[f"m_{c}"] for c in feats], float)
+        idx = np.flatnonzero(~np.isnan(meds))
+        n, mx, my, m2, mxy = merge_partials(pdf, p)
+        b = np.linalg.solve(m2[np.ix_(idx, idx)] + alpha * np.eye(len(idx)), mxy[idx])
+        coefs = np.full(p, np.nan)
+        coefs[idx] = b
+        row = {k: first[k] for k in group}
+        row.update({"n_train": n, "intercept": float(my - mx[idx] @ b)})
+        row.update({f"b_{f}": (None if np.isnan(v) else float(v)) for f, v in zip(feats, coefs)})
+        row.update({f"m_{f}": (None if np.isnan(v) else float(v)) for f, v in zip(feats, meds)})
+        return pd.DataFrame([row], columns=names)
+
+    return parts.join(med, group).groupBy(*group).applyInPandas(solve, schema)
 
 
 def coefficient_table(model: DataFrame, keys: Sequence[str], feats: Sequence[str]) -> DataFrame:
