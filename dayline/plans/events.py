@@ -95,9 +95,15 @@ WHERE t IS NOT NULL
 
 
 def positions_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rollup of position files, which carry no event label: every row departs."""
+    """Rollup of position files (ts and mmsi only): every kept row is a departure.
+
+    The feed's header has no event label, so no label is read even if a stray
+    row carries one; vessels are counted by mmsi and there is no arrivals column.
+    """
     raw = _events(spark, tables_dir).where(F.col("source_file").startswith("ais_positions_"))
-    return rollup_events(raw)
+    if raw.limit(1).count() == 0:
+        raise NoInputError("no position files")
+    return daily_event_counts(raw, id_col="mmsi", event_col=None)
 
 
 POSITIONS_ROLLUP_SQL = f"""
