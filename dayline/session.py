@@ -76,3 +76,35 @@ def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     factors never overwrite each other's results.
     """
     return f"{output_root(spark)}/{_slug(tables_dir)}/{name}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``dayline`` importable on executors' Python workers.
+
+    The pandas steps (ridge solves, walk-forward backtests) run library code
+    inside tasks. On a cluster the package is normally installed on the
+    executors or passed with ``--py-files``; this does the same from a live
+    session by zipping the package once per SparkContext and adding it with
+    ``addPyFile`` (Spark serves the file to every executor).
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc._jsc) in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="dayline-pkg-")
+    archive = os.path.join(folder, "dayline.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc._jsc))
