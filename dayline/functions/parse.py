@@ -51,10 +51,8 @@ def parse_event_time(c: Column | str) -> Column:
     wall clock is what the daily rollups count by.
     """
     text = _col(c)
-    day = F.regexp_extract(text, EVENT_TIME_PATTERN, 1)
-    hm = F.regexp_extract(text, EVENT_TIME_PATTERN, 2)
-    sec = F.regexp_extract(text, EVENT_TIME_PATTERN, 3)
-    stamp = F.concat(day, F.lit(" "), hm, F.when(sec == "", F.lit(":00")).otherwise(sec))
+    # one rewrite to "day HH:MM[:SS]" (offset dropped); the cast checks the calendar
+    stamp = F.regexp_replace(text, EVENT_TIME_PATTERN, "$1 $2$3")
     return F.when(text.rlike(EVENT_TIME_PATTERN), stamp.try_cast("timestamp_ntz"))
 
 
