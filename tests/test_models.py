@@ -71,3 +71,29 @@ def test_walk_forward_matches_brute_force(spark, gap):
     for d, v in expected.items():
         assert got[d]["y_hat"] == pytest.approx(v, abs=1e-9)
         assert got[d]["target_date"] == d + dt.timedelta(days=3)
+
+
+def test_backtest_errors_match_pandas(spark, sf0001):
+    import pandas as pd
+
+    from dayline.plans.flow import flow_feature_build
+    from dayline.plans.models import backtest_errors, ridge_backtest
+    features = flow_feature_build(spark, sf0001)
+    bt = ridge_backtest(features)
+    got = backtest_errors(features, bt, "ridge").toPandas().set_index(["terminal", "horizon"])
+    f = features.toPandas().sort_values(["terminal", "date"])
+    b = bt.toPandas()
+    for (term, h), g in b.groupby(["terminal", "horizon"]):
+        lab = f[f.terminal == term][f"target_t{h}"].to_numpy()
+        dates = list(f[f.terminal == term]["date"])
+        base = []
+        for d in g["date_input"]:
+            r = dates.index(d)
+            i = 365 + 7 * ((r - 365) // 7)
+            base.append(lab[:i].mean())
+        err = g["y_hat"] - g["y_true"]
+        row = got.loc[(term, h)]
+        assert row["n_scored"] == len(g)
+        assert row["mae"] == pytest.approx(err.abs().mean())
+        assert row["rmse"] == pytest.approx(float((err ** 2).mean()) ** 0.5)
+        assert row["baseline_mae"] == pytest.approx(float((pd.Series(base, index=g.index) - g["y_true"]).abs().mean()))
