@@ -70,7 +70,7 @@ def daily_event_counts(raw: DataFrame, keys: Sequence[str] = (), id_col: str | N
 
 
 def approx_daily_vessels(raw: DataFrame, keys: Sequence[str], id_col: str = "vessel_id",
-                         rsd: float = 0.01, time_columns: Sequence[str] = TIME_COLUMNS) -> DataFrame:
+                         rsd: float = 0.02, time_columns: Sequence[str] = TIME_COLUMNS) -> DataFrame:
     """HyperLogLog++ estimate of distinct vessels per key and day.
 
     Fixed-size sketches merge map-side, so memory per group does not grow with

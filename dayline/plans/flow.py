@@ -179,11 +179,15 @@ def feature_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_medians_of(flow_feature_build(spark, tables_dir))
 
 
+def approx_medians_of(features: DataFrame, keys=KEYS) -> DataFrame:
+    """Per-series feature medians from a percentile sketch (rank error <= n/10000)."""
+    return long_features(features, keys).groupBy(*keys, "feature").agg(
+        F.percentile_approx("value", 0.5, 10000).alias("median_est"))
+
+
 def feature_medians_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-terminal feature medians with bounded rank error (percentile sketch)."""
-    long = long_features(flow_feature_build(spark, tables_dir))
-    return long.groupBy(*KEYS, "feature").agg(
-        F.percentile_approx("value", 0.5, 10000).alias("median_est"))
+    return approx_medians_of(flow_feature_build(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- reference SQL
