@@ -186,3 +186,9 @@ SELECT s.terminal, s.date,
        f.feedgas_bcf_d IS NOT NULL AS observed
 FROM spine s LEFT JOIN feed f USING (terminal, date)
 """
+
+
+NAMED_SERIES_STRICT_SQL = f"""
+SELECT {iso_day('period')} AS date, {number('value')} AS ng_fg_kestrel_0000_d
+FROM series_points WHERE series_id = 'NG.FG.KESTREL-0000.D'
+"""

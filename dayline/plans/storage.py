@@ -108,3 +108,29 @@ vals AS (
   FROM recs r JOIN prof p USING (facility))
 SELECT facility, date, level_pct FROM vals WHERE date IS NOT NULL AND level_pct IS NOT NULL
 """
+
+
+STORAGE_AUTOSCALE_REPORT_SQL = _RECORDS_SQL + f""",
+prof AS (
+  SELECT facility,
+    CASE WHEN {_has('full')} THEN 'full' WHEN {_has('level')} THEN 'level'
+         WHEN {_has('gasInStorage')} AND {_has('workingGasVolume')} THEN 'ratio' ELSE 'none' END AS source,
+    max({number("rec->>'full'")}) AS max_full, count(*) AS n_records
+  FROM recs GROUP BY facility),
+kept AS (SELECT facility, count(*) AS n_rows FROM ({STORAGE_LEVEL_DAILY_SQL}) GROUP BY facility)
+SELECT p.facility, source, CASE WHEN source = 'full' THEN max_full END AS max_full,
+       coalesce(source = 'full' AND max_full <= 1.5, false) AS scaled, n_records,
+       coalesce(k.n_rows, 0) AS n_rows
+FROM prof p LEFT JOIN kept k USING (facility)
+"""
+
+STORAGE_LEVEL_DENSE_SQL = f"""
+WITH lv AS ({STORAGE_LEVEL_DAILY_SQL}),
+spine AS (
+  SELECT facility, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM lv GROUP BY facility)
+SELECT s.facility, s.date,
+       last_value(l.level_pct IGNORE NULLS) OVER (PARTITION BY s.facility ORDER BY s.date
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS level_pct
+FROM spine s LEFT JOIN lv l USING (facility, date)
+"""
