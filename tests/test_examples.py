@@ -152,3 +152,30 @@ def test_median_imputation_ridge_and_shocks(spark):
     assert [r["p"] for r in scored] == pytest.approx([28 / 3])
     unshocked = feats.join(model_df, "key").where(F.col("x") == 3).select(prediction(["x"]).alias("p")).first()
     assert unshocked["p"] == pytest.approx(16 / 3)
+
+
+def test_flow_build_stops_on_missing_target(spark, sf0001, scratch):
+    import shutil
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from dayline.plans.flow import FlowInputError, flow_feature_build, flow_input_checks
+
+    folder = os.path.join(scratch, "tables_missing_target")
+    os.makedirs(folder, exist_ok=True)
+    for name in os.listdir(sf0001):
+        if name != "terminals.parquet":
+            shutil.copy(os.path.join(sf0001, name), os.path.join(folder, name))
+    terminals = pq.read_table(os.path.join(sf0001, "terminals.parquet"))
+    # a made-up terminal with no feedgas records
+    extra = {c: [None] for c in terminals.column_names}
+    extra.update(terminal_id=[999], terminal_code=["GHOST-0999"], terminal_name=["Ghost LNG"],
+                 region=["WX-0000"], feedgas_series=["NG.FG.GHOST-0999.D"])
+    pq.write_table(pa.concat_tables([terminals, pa.Table.from_pydict(extra, schema=terminals.schema)]),
+                   os.path.join(folder, "terminals.parquet"))
+    problems = flow_input_checks(spark, folder).collect()
+    assert [(p["terminal"], p["covariate"], p["problem"]) for p in problems] == \
+        [("GHOST-0999", "target", "missing_target")]
+    with pytest.raises(FlowInputError):
+        flow_feature_build(spark, folder)
