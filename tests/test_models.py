@@ -97,3 +97,19 @@ def test_backtest_errors_match_pandas(spark, sf0001):
         assert row["mae"] == pytest.approx(err.abs().mean())
         assert row["rmse"] == pytest.approx(float((err ** 2).mean()) ** 0.5)
         assert row["baseline_mae"] == pytest.approx(float((pd.Series(base, index=g.index) - g["y_true"]).abs().mean()))
+
+
+def test_price_tree_run_rows_and_skill(spark, sf0001):
+    from dayline.plans.price import price_feature_build
+    from dayline.plans.trees import price_model_run
+    out = price_model_run(spark, sf0001).toPandas()
+    feats = price_feature_build(spark, sf0001).toPandas()
+    assert set(out["model"]) == {"gbm", "rf"} and set(out["horizon"]) == {7, 30}
+    for (sid, h, model), g in out.groupby(["series_id", "horizon", "model"]):
+        f = feats[feats.series_id == sid].set_index("date")
+        assert sorted(g["date_input"]) == sorted(f.index)
+        assert all(g["target_date"] == g["date_input"] + dt.timedelta(days=int(h)))
+        assert np.isfinite(g["y_hat"]).all()
+        y = f.loc[list(g["date_input"]), f"target_t{h}"].to_numpy()
+        mae = np.abs(g["y_hat"].to_numpy() - y).mean()
+        assert mae < np.abs(y.mean() - y).mean()
