@@ -23,7 +23,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 fmt: str = "parquet", read_back: bool = True) -> DataFrame | None:
     """Overwrite ``path`` with ``df`` and return the table read back.
 
-    ``fmt='csv'`` writes a headed CSV folder (the reference's report format);
+    ``fmt='csv'`` writes a headed CSV folder (for report readers that want CSV);
     parquet is the default because it keeps types and supports pushdown.
     """
     writer = df.write.mode("overwrite")
