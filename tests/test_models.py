@@ -113,3 +113,16 @@ def test_price_tree_run_rows_and_skill(spark, sf0001):
         y = f.loc[list(g["date_input"]), f"target_t{h}"].to_numpy()
         mae = np.abs(g["y_hat"].to_numpy() - y).mean()
         assert mae < np.abs(y.mean() - y).mean()
+
+
+def test_unchanged_scenarios_reproduce_the_boosting_forecast(spark, sf0001):
+    from dayline.plans.trees import flow_model_run, flow_scenario_run
+    run = flow_model_run(spark, sf0001).toPandas()
+    scn = flow_scenario_run(spark, sf0001).toPandas()
+    assert np.isfinite(run["y_hat"]).all() and np.isfinite(scn["y_hat_scn"]).all()
+    hgb = run[run.model == "hgb"]
+    # sets 7 (empty object, horizon 30) and 11 (zero addition, horizon 7) change no value
+    for sid, h in ((7, 30), (11, 7)):
+        both = scn[scn.scenario_id == sid].merge(hgb[hgb.horizon == h], on=["terminal", "date_input"])
+        assert len(both) > 0
+        assert np.abs(both["y_hat_scn"] - both["y_hat"]).max() == 0.0
