@@ -17,7 +17,7 @@ the number of series grows.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,7 +62,6 @@ class FeatureSpec:
     backward_fill: bool = True
     zero_fill: bool = True
     keep_unlabelled: bool = False
-    extra: dict = field(default_factory=dict)
 
 
 def label_columns(horizons: Sequence[int]) -> list[str]:
@@ -131,3 +130,24 @@ def feature_columns(df: DataFrame, keys: Sequence[str], date_col: str = "date")
     """Design-matrix columns: everything except keys, date and every label."""
     return [c for c in df.columns
             if c not in keys and c != date_col and not c.startswith(LABEL_PREFIX)]
+
+
+class TargetColumnError(ValueError):
+    """The target column cannot be resolved from the anchor table."""
+
+
+def resolve_target(table: DataFrame, target_col: str, keys: Sequence[str] = (), date_col: str = "date",
+                   out: str = "y") -> DataFrame:
+    """``(*keys, date, y)`` from an anchor table.
+
+    Uses ``target_col`` when present; otherwise the table's only column besides
+    the keys and the date; anything else is an error. Other columns are dropped.
+    """
+    if target_col in table.columns:
+        col = target_col
+    else:
+        others = [c for c in table.columns if c not in keys and c != date_col]
+        if len(others) != 1:
+            raise TargetColumnError(f"no {target_col!r} column and {len(others)} candidate columns: {others}")
+        col = others[0]
+    return table.select(*keys, date_col, F.col(col).cast("double").alias(out))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dayline.operators.features import Covariate, FeatureSpec, build_features, feature_columns
+from dayline.operators.features import Covariate, FeatureSpec, build_features, feature_columns, resolve_target
 from dayline.plans.events import TERMINAL_EVENT_ROLLUP_SQL, terminal_event_rollup
 from dayline.plans.series import (EXPORTS_SERIES_DAILY_SQL, FEEDGAS_SERIES_DAILY_SQL,
                                   exports_series_daily, feedgas_series_daily)
@@ -43,7 +43,8 @@ def flow_spec(keep_unlabelled: bool = False, with_sums: bool = True) -> FeatureS
 
 
 def anchor_of(feed: DataFrame) -> DataFrame:
-    return feed.select("terminal", "date", F.col("feedgas_bcf_d").alias("y"))
+    """The flow anchor ``(terminal, date, y)`` from the daily feedgas table."""
+    return resolve_target(feed, "feedgas_bcf_d", keys=KEYS)
 
 
 def flow_anchor_features(spark: SparkSession, tables_dir: str) -> DataFrame:
