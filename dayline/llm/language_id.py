@@ -44,41 +44,55 @@ class LanguageModel:
         share that an item has in a language whose texts lack it."""
         self.languages = sorted({r[0] for r in rows})
         self.longest = longest
-        self.tables: dict[str, dict[str, np.ndarray]] = {}
-        low = math.log(missing)
+        self.items: dict[str, int] = {}  # a word in bars, or an n-gram, to its row in scores
+        for _, kind, item, _ in rows:
+            self.items.setdefault(_key(item, kind), len(self.items))
+        self.scores = np.full((len(self.items), len(self.languages)), math.log(missing), np.float32)
         for lang, kind, item, share in rows:
-            scores = self.tables.setdefault(kind, {}).setdefault(item, np.full(len(self.languages), low))
-            scores[self.languages.index(lang)] = math.log(share)
-        self.remembered: dict[str, np.ndarray] = {}
-
-    def word_score(self, word: str) -> np.ndarray:
-        known = self.tables.get("word", {}).get(word)
+            self.scores[self.items[_key(item, kind)], self.languages.index(lang)] = math.log(share)
+        self.places: dict[str, int] = {}  # words met lately to their row in met
+        self.met = np.zeros((_REMEMBERED, len(self.languages)), np.float32)
+
+    def word_score(self, word: str) -> np.ndarray | float:
+        """The word's log frequencies, or the mean of its longest n-grams that are known."""
+        known = self.items.get(_key(word, "word"))
+        if known is not None:
+            return self.scores[known]
         for size in range(self.longest, 0, -1):
-            if known is not None:
-                return known
-            table = self.tables.get(str(size), {})
-            if found := [table[g] for g in _grams(word, size) if g in table]:
-                known = sum(found) / len(found)
-        return known if known is not None else np.zeros(len(self.languages))
+            if found := [row for g in _grams(word, size) if (row := self.items.get(g)) is not None]:
+                return self.scores[found].sum(0) / len(found)
+        return 0.0
+
+    def _place(self, word: str) -> int:
+        place = self.places.get(word)
+        if place is None:
+            place = self.places[word] = len(self.places)
+            self.met[place] = self.word_score(word)
+        return place
 
     def predict(self, text: str) -> tuple[str, float]:
         """The language and its weight among all languages, from 0 to 1."""
-        words = Counter(words_of(text))
+        words = words_of(text)
         if not words or not self.languages:
             return UNDETERMINED, 0.0
         total = np.zeros(len(self.languages))
-        for word, n in words.items():
-            score = self.remembered.get(word)
-            if score is None:
-                if len(self.remembered) >= _REMEMBERED:
-                    self.remembered.clear()
-                score = self.remembered[word] = self.word_score(word)
-            total += n * score
-        weights = np.exp((total - total.max()) / sum(words.values()))
+        for start in range(0, len(words), _REMEMBERED // 2):
+            part = words[start:start + _REMEMBERED // 2]
+            if len(self.places) + len(part) > _REMEMBERED:
+                self.places.clear()
+            places = list(map(self.places.get, part))
+            if None in places:
+                places = [self._place(w) if p is None else p for p, w in zip(places, part, strict=True)]
+            total += self.met[places].sum(0, dtype=np.float64)
+        weights = np.exp((total - total.max()) / len(words))
         best = int(total.argmax())
         return self.languages[best], float(weights[best] / weights.sum())
 
 
+def _key(item: str, kind: str) -> str:
+    return f"|{item}|" if kind == "word" else item
+
+
 def _gram_counts(words: DataFrame, longest: int) -> DataFrame:
     """How often the n-grams of all sizes occur, from how often the words do."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import pyarrow as pa
@@ -25,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Words and token pairs remembered per process; the memory is emptied when full.
-_REMEMBERED = 200_000
+#: Words and token pairs remembered per process, about 100 MB; the memory is emptied when full.
+_REMEMBERED = 400_000
 
 
 class PieceCodec:
@@ -107,17 +108,19 @@ class PieceCodec:
 
     def encode(self, text: str) -> list[int]:
         """The ids of ``text`` with the end id."""
-        normal, ids = self.model.normalize(text), []
-        for word in _WORDS.findall(normal) if self.by_word else [normal] if normal else []:
-            known = self.words.get(word)
-            if known is None:
-                known = self.encode_word(word)
-                if len(word) <= 64:
-                    if len(self.words) >= _REMEMBERED:
-                        self.words.clear()
-                    self.words[word] = known
-            ids += known
-        ids.append(self.model.eos_id())
+        normal = self.model.normalize(text)
+        words = _WORDS.findall(normal) if self.by_word else [normal] if normal else []
+        coded = list(map(self.words.get, words))
+        if None in coded:
+            coded = [c if c is not None else self._remember(w) for c, w in zip(coded, words, strict=True)]
+        return [*chain.from_iterable(coded), self.model.eos_id()]
+
+    def _remember(self, word: str) -> tuple[int, ...]:
+        if len(self.words) >= _REMEMBERED:
+            self.words.clear()
+        ids = self.encode_word(word)
+        if len(word) <= 64:
+            self.words[word] = ids
         return ids
 
     def decode(self, ids: list[int]) -> str:
