@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 # An ISO day, optionally followed by a space or 'T' and a time of day that may
 # end in 'Z' or a +/-HH:MM offset. Group 1 is the day, group 2 the time.
 ISO_DAY_PATTERN = (r"^(\d{4}-\d{2}-\d{2})"
-                   r"(?:[ T](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)(?:Z|[+-]\d{2}:\d{2})?)?$")
+                   r"(?:[ T](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)(?:Z|[+-]\d{2}:\d{2})?)?\z")
 
 # An event time: ISO day, a space or 'T', hours and minutes, optional seconds,
 # optional 'Z' or +/-HH:MM offset. Groups: day, HH:MM, :SS.
 EVENT_TIME_PATTERN = (r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2})(:\d{2})?"
-                      r"(?:Z|[+-]\d{2}:\d{2})?$")
+                      r"(?:Z|[+-]\d{2}:\d{2})?\z")
 
 # A decimal or scientific number (3.210, -1.2340E+00, .5); no NaN or infinity.
-NUMBER_PATTERN = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -281,6 +281,8 @@ def walk_forward_ridge(stacked: DataFrame, keys: Sequence[str], feats: Sequence[
             Xs = np.where(np.isnan(X[test]), med, X[test])[:, use]
             preds.extend((Xs @ b + c).tolist())
             out_idx.extend(range(test.start, test.stop))
+        if not out_idx:  # too short a history for a single fold
+            return pd.DataFrame(columns=[f.name for f in schema.fields], dtype=object)
         res = pdf.loc[out_idx, group + ["date"]].copy()
         res["target_date"] = [d + dt.timedelta(days=horizon) for d in res["date"]]
         res["y_true"] = y[out_idx]

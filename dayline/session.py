@@ -8,6 +8,7 @@ Nothing here falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import SparkSession
@@ -66,7 +67,8 @@ def output_root(spark: SparkSession) -> str:
 
 
 def _slug(text: str) -> str:
-    return re.sub(r"[^A-Za-z0-9]+", "_", text).strip("_") or "tables"
+    """A folder name that reads like ``text`` and that no other text has."""
+    return re.sub(r"[^A-Za-z0-9]+", "_", text).strip("_") + "_" + hashlib.sha256(text.encode()).hexdigest()[:10]
 
 
 def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:

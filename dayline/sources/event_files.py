@@ -19,6 +19,7 @@ Headers are read with one small read per file (the first line only).
 
 from __future__ import annotations
 
+import csv
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -60,7 +61,7 @@ def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
         line = reader.readLine() or ""
     finally:
         stream.close()
-    return tuple(c.strip().lstrip("﻿") for c in line.rstrip("\r").split(","))
+    return tuple(c.strip() for c in next(csv.reader([line.lstrip("\ufeff")]), []))
 
 
 def scan_event_files(spark: SparkSession, pattern: str, time_col: str = "timestamp",

@@ -25,6 +25,7 @@ def load_storage_fallback(spark: SparkSession, path: str) -> DataFrame:
     missing = [c for c in REQUIRED if c not in raw.columns]
     if missing:
         raise FallbackSchemaError(f"{path}: missing column(s) {', '.join(missing)}")
-    typed = raw.withColumns({"date": parse_iso_day("date"), "level_pct": parse_number("level_pct")})
+    endless = F.when(F.col("level_pct").rlike(r"^[+-]?(?i:inf|infinity)\z"), F.col("level_pct").try_cast("double"))
+    typed = raw.withColumns({"date": parse_iso_day("date"), "level_pct": F.coalesce(parse_number("level_pct"), endless)})
     return typed.select(*REQUIRED, *[c for c in raw.columns if c not in REQUIRED]) \
                 .orderBy(F.asc_nulls_last("date"))

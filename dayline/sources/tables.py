@@ -1,7 +1,7 @@
 """Parquet input tables and result-table sinks.
 
 Input tables live as ``<tables_dir>/<name>.parquet``. Result tables are
-written with overwrite semantics and read back, so that the written files --
+written, each run to its own folder, and read back, so that the written files --
 not the lineage that produced them -- feed later steps. That both satisfies
 "write the table" steps and cuts long plans at a durable boundary, which makes
 downstream stages restartable after executor loss.
@@ -9,6 +9,8 @@ downstream stages restartable after executor loss.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +23,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 fmt: str = "parquet", read_back: bool = True) -> DataFrame | None:
-    """Overwrite ``path`` with ``df`` and return the table read back.
+    """Write ``df`` as the newest run of the table at ``path`` and return it, read back.
 
+    Each run has a folder of its own, ``run-<UTC time>-<id>``, so a DataFrame
+    returned earlier still finds its files. The last folder by name is the newest.
     ``fmt='csv'`` writes a headed CSV folder (for report readers that want CSV);
     parquet is the default because it keeps types and supports pushdown.
     """
-    writer = df.write.mode("overwrite")
+    path = f"{path}/run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%fZ}-{uuid.uuid4().hex[:8]}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
