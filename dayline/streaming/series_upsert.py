@@ -41,7 +41,7 @@ def start_series_upsert(spark: SparkSession, source: str, schema, table: str, ch
 
 
 def read_series_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*COLUMNS)
+    return spark.read.schema("series_id string, date date, value double, fetched_at timestamp").parquet(table).select(*COLUMNS)
 
 
 def series_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

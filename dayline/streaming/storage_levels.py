@@ -30,7 +30,9 @@ def process_batch(batch: DataFrame, epoch: int, pages_table: str, levels_table:
     touched = batch.select("facility").distinct()
     pages = (spark.read.schema(batch.schema.add("batch_id", T.LongType())).parquet(pages_table)
                   .join(touched, "facility", "left_semi").drop("batch_id"))
-    levels = normalize_storage(pages)
+    # a facility without a usable row still gets one, without a day, so that its older rows go
+    emptied = touched.select("facility", F.lit(None).cast("date").alias("date"), F.lit(None).cast("double").alias("level_pct"))
+    levels = normalize_storage(pages, check=False).select(*COLUMNS).unionByName(emptied)
     (levels.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("facility").parquet(levels_table))
 
@@ -44,7 +46,8 @@ def start_storage_levels(spark: SparkSession, source: str, schema, pages_table:
 
 
 def read_levels_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*COLUMNS)
+    return (spark.read.schema("facility string, date date, level_pct double").parquet(table)
+            .where("date IS NOT NULL").select(*COLUMNS))
 
 
 def storage_level_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
