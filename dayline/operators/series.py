@@ -2,10 +2,9 @@
 
 Records arrive as text (``period``, ``value``) with re-deliveries and
 revisions. The daily value of a series day is the latest fetched record, ties
-broken by the larger value. That is a single hash aggregation of
-``max(struct(fetched_at, value))`` -- partial aggregation combines map-side,
-so no window sort over the raw records is needed and a hot series day costs
-one partial row per task.
+broken by the larger value. Two hash aggregations find it (the largest value of
+each fetch, then that of the last fetch); both combine map-side, so the raw
+records are never sorted and a hot series day costs one partial row per task.
 """
 
 from __future__ import annotations
@@ -32,13 +31,10 @@ def latest_per_day(records: DataFrame, keys: Sequence[str], value_col: str = "nu
 
     Rows with a null date or value are dropped first; exact repeats collapse.
     """
-    best = F.max(F.struct(F.col("fetched_at"), F.col(value_col).alias("v"))).alias("best")
-    out = (records.where(F.col("date").isNotNull() & F.col(value_col).isNotNull())
-                  .groupBy(*keys, "date").agg(best))
-    cols = [*keys, "date", F.col("best.v").alias(out_col)]
-    if keep_fetched:
-        cols.append(F.col("best.fetched_at").alias("fetched_at"))
-    return out.select(*cols)
+    fetches = (records.where(F.col("date").isNotNull() & F.col(value_col).isNotNull())
+                      .groupBy(*keys, "date", "fetched_at").agg(F.max(value_col).alias("_v")))
+    kept = [F.max("fetched_at").alias("fetched_at")] if keep_fetched else []
+    return fetches.groupBy(*keys, "date").agg(F.max_by("_v", "fetched_at").alias(out_col), *kept)
 
 
 def process_daily(series_points: DataFrame, process: str, key: str, key_from: str,

@@ -1,140 +1,87 @@
 """What-if shocks on the latest feature rows of each series.
 
-A shock set is a parameter: ``{column: number}`` with a mode ('add' or
-'mul'), a horizon and a number of latest rows. Sets are read from a small
-specification table on the driver; the data side is one plan: the latest
-rows per series (a ``WindowGroupLimit`` top-N), one copy per set via an
-explode of the literal set list, and the shocks as ``CASE`` expressions.
+A shock set says by how much to change which columns (``{column: number}``,
+added or multiplied) on how many latest rows of a series, for a forecast of
+one horizon. Sets stay a table: they are joined to the latest rows by the
+rows' rank, so neither the plan nor the driver grows with their number.
 Shocks hit finished features: derived columns are not recomputed.
 """
 
 from __future__ import annotations
 
-import json
-import logging
 import warnings
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dayline.functions.parse import parse_number
 from dayline.operators.align import latest_rows
 
-log = logging.getLogger(__name__)
 
-
-@dataclass(frozen=True)
-class ShockSet:
-    scenario_id: int
-    name: str
-    horizon: int
-    rows: int
-    mode: str
-    shocks: tuple[tuple[str, float], ...]  # (exact column name, number)
+class UnknownShockColumn(UserWarning):
+    """A shock names no column of the feature table, or its value is no number."""
 
 
-class UnknownShockColumn(UserWarning):
-    """A shock key names no column of the feature table."""
+def shock_entries(spec: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(scenario_id, scenario, horizon, rows, mode, shocks)`` with shocks as a map of numbers.
 
+    ``spec`` holds the shocks as JSON text. Keys match ``columns`` exactly
+    (case-sensitive) and numbers given as text count as numbers; other entries
+    are left out with a warning. A mode other than 'add' (also if null) or
+    'mul' is an error.
+    """
+    sets = spec.select(F.col("scenario_id").cast("bigint").alias("scenario_id"), F.col("name").alias("scenario"),
+                       F.col("horizon").cast("int").alias("horizon"), F.col("rows").cast("int").alias("rows"),
+                       F.lower(F.trim(F.coalesce("mode", F.lit("add")))).alias("mode"),
+                       F.from_json("shocks", "map<string,string>", {"mode": "FAILFAST"}).alias("texts"))
+    wrong = sets.where(~F.col("mode").isin("add", "mul")).first()
+    if wrong:
+        raise ValueError(f"shock set {wrong['scenario_id']}: unknown mode {wrong['mode']!r}")
+
+    def usable(key: Column, text: Column) -> Column:
+        return key.isin(list(columns)) & parse_number(F.trim(text)).isNotNull()
+
+    ignored = sets.select("scenario_id", "scenario", F.explode("texts")).where(~usable(F.col("key"), F.col("value"))
+                                                                             | F.col("value").isNull())
+    for r in ignored.toLocalIterator():
+        warnings.warn(f"shock set {r['scenario_id']} ({r['scenario']}): {r['key']!r} names no column or "
+                      f"{r['value']!r} is no number; ignored", UnknownShockColumn, stacklevel=2)
+    numbers = F.transform_values(F.map_filter("texts", usable), lambda _, text: parse_number(F.trim(text)))
+    return sets.select("scenario_id", "scenario", "horizon", "rows", "mode", numbers.alias("shocks"))
+
+
+def _shocked(column: str) -> Column:
+    number, value = F.try_element_at("shocks", F.lit(column)), F.col(column).cast("double")
+    return F.when(number.isNull(), value).when(F.col("mode") == "add", value + number).otherwise(value * number)
+
+
+def _latest_by_set(features: DataFrame, keys: Sequence[str], entries: DataFrame) -> DataFrame:
+    """One copy of a series' latest ``rows`` rows per shock set."""
+    most = entries.agg(F.max("rows")).first()[0]
+    if most is None:
+        raise ValueError("no shock sets")
+    ranks = entries.where("rows > 0").withColumn("_rank", F.explode(F.sequence(F.lit(1), "rows")))
+    return latest_rows(features, keys, most).join(ranks, "_rank").drop("_rank", "rows")
 
-def _number(v) -> float | None:
-    if isinstance(v, bool):
-        return None
-    if isinstance(v, (int, float)):
-        return float(v)
-    if isinstance(v, str):
-        try:
-            return float(v.strip())
-        except ValueError:
-            return None
-    return None
 
+def _numeric(features: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [c for c in features.columns if c not in (*keys, "date")]
 
-def parse_shock_sets(spec: DataFrame, columns: Sequence[str]) -> list[ShockSet]:
-    """Read the shock specification table; warn on keys that name no column.
 
-    Keys match column names exactly (case-sensitive); numbers given as text
-    count as numbers; other values are skipped with a warning.
-    """
-    names = set(columns)
-    sets = []
-    for r in spec.select("scenario_id", "name", "horizon", "rows", "mode", "shocks").collect():
-        obj = json.loads(r["shocks"]) if r["shocks"] else {}
-        mode = (r["mode"] or "add").strip().lower()
-        if mode not in ("add", "mul"):
-            raise ValueError(f"shock set {r['scenario_id']}: unknown mode {r['mode']!r}")
-        entries = []
-        for key, value in obj.items():
-            if key not in names:
-                warnings.warn(f"shock set {r['scenario_id']} ({r['name']}): {key!r} names no column; ignored",
-                              UnknownShockColumn, stacklevel=2)
-                continue
-            num = _number(value)
-            if num is None:
-                warnings.warn(f"shock set {r['scenario_id']}: value {value!r} for {key!r} is not a number; ignored",
-                              UnknownShockColumn, stacklevel=2)
-                continue
-            entries.append((key, num))
-        sets.append(ShockSet(int(r["scenario_id"]), r["name"], int(r["horizon"]), int(r["rows"]), mode,
-                             tuple(entries)))
-    return sets
-
-
-def _apply(col: Column, mode: str, value: float) -> Column:
-    return col + F.lit(value) if mode == "add" else col * F.lit(value)
-
-
-def scenario_rows(features: DataFrame, keys: Sequence[str], sets: Sequence[ShockSet]) -> DataFrame:
+def scenario_rows(features: DataFrame, keys: Sequence[str], entries: DataFrame) -> DataFrame:
     """Latest rows per series and shock set, shocks applied.
 
-    Adds ``scenario_id`` and ``horizon`` columns; one copy of a series' latest
-    ``rows`` rows per set.
+    Adds ``scenario_id``, ``scenario`` (the set's name) and ``horizon``.
     """
-    if not sets:
-        raise ValueError("no shock sets")
-    latest = latest_rows(features, keys, max(s.rows for s in sets))
-    spec = F.array(*[F.struct(F.lit(s.scenario_id).cast("bigint").alias("scenario_id"),
-                              F.lit(s.horizon).cast("int").alias("horizon"),
-                              F.lit(s.rows).cast("int").alias("rows")) for s in sets])
-    copies = latest.withColumn("_set", F.explode(spec)).where(F.col("_rank") <= F.col("_set.rows"))
-    touched = sorted({c for s in sets for c, _ in s.shocks})
-    shocked = {}
-    for c in touched:
-        expr = None
-        for s in sets:
-            for key, value in s.shocks:
-                if key == c:
-                    cond = F.col("_set.scenario_id") == s.scenario_id
-                    expr = (F.when(cond, _apply(F.col(c), s.mode, value)) if expr is None
-                            else expr.when(cond, _apply(F.col(c), s.mode, value)))
-        shocked[c] = expr.otherwise(F.col(c))
-    out = copies.withColumns(shocked) if shocked else copies
-    return out.withColumns({"scenario_id": F.col("_set.scenario_id"), "horizon": F.col("_set.horizon")}) \
-              .drop("_set", "_rank")
-
-
-def shocked_values(features: DataFrame, keys: Sequence[str], sets: Sequence[ShockSet]) -> DataFrame:
-    """``(*keys, scenario_id, date, feature, value_before, value_after)`` per row and shock key."""
-    entries = [(s.scenario_id, c, s.mode, v) for s in sets for c, v in s.shocks]
-    base = scenario_rows(features, keys, [ShockSet(s.scenario_id, s.name, s.horizon, s.rows, s.mode, ())
-                                          for s in sets])
-    if not entries:
-        return base.select(*keys, "scenario_id", "date", F.lit(None).cast("string").alias("feature"),
-                           F.lit(None).cast("double").alias("value_before"),
-                           F.lit(None).cast("double").alias("value_after")).limit(0)
-    arr = F.array(*[F.struct(F.lit(sid).cast("bigint").alias("sid"), F.lit(c).alias("feature"),
-                             F.lit(m).alias("mode"), F.lit(v).cast("double").alias("v"))
-                    for sid, c, m, v in entries])
-    per_key = base.withColumn("_e", F.explode(arr)).where(F.col("_e.sid") == F.col("scenario_id"))
-    names = sorted({c for _, c, _, _ in entries})
-    before = None
-    for c in names:
-        cond = F.col("_e.feature") == c
-        val = F.col(c).cast("double")
-        before = F.when(cond, val) if before is None else before.when(cond, val)
-    after = F.when(F.col("_e.mode") == "add", F.col("value_before") + F.col("_e.v")) \
-             .otherwise(F.col("value_before") * F.col("_e.v"))
-    return (per_key.select(*keys, "scenario_id", "date", F.col("_e.feature").alias("feature"),
-                           before.alias("value_before"), "_e")
-                   .withColumn("value_after", after).drop("_e"))
+    rows = _latest_by_set(features, keys, entries)
+    return rows.withColumns({c: _shocked(c) for c in _numeric(features, keys)}).drop("mode", "shocks")
+
+
+def shocked_values(features: DataFrame, keys: Sequence[str], entries: DataFrame) -> DataFrame:
+    """``(*keys, scenario_id, date, feature, value_before, value_after)`` per row and shock."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value_before"),
+                               _shocked(c).alias("value_after")) for c in _numeric(features, keys)])
+    hit = F.filter(pairs, lambda p: F.map_contains_key("shocks", p["feature"]))
+    return (_latest_by_set(features, keys, entries).select(*keys, "scenario_id", "date", F.explode(hit).alias("p"))
+            .select(*keys, "scenario_id", "date", "p.*"))

@@ -13,10 +13,10 @@ under its size threshold and falls back to a shuffle join above it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayline.functions.parse import parse_iso_day, parse_number
+from dayline.functions.parse import null_non_finite, parse_iso_day, parse_number
 
 PAGE_SCHEMA = "struct<last_page:int,total:int,dataset:string,data:array<map<string,string>>>"
 # Record fields that may carry the gas day, in order of preference.
@@ -29,19 +29,32 @@ class StorageFieldError(ValueError):
     """A facility lacks a date field or any level field."""
 
 
+class NoStorageRecords(ValueError):
+    """The saved pages hold no record at all."""
+
+
 def latest_pages(pages: DataFrame) -> DataFrame:
-    """One copy per (request_id, page): the latest fetch (then highest page_id)."""
-    best = F.max(F.struct("fetched_at", "page_id", "facility", "last_page", "body")).alias("p")
-    return (pages.groupBy("request_id", "page").agg(best)
-                 .select("p.page_id", "request_id", "p.facility", "page", "p.last_page",
-                         "p.fetched_at", "p.body"))
+    """One copy per (request_id, page): the latest fetch (then highest page_id).
+
+    The winners are found on the narrow columns; the page bodies are read for
+    the join alone and never sorted.
+    """
+    fetches = pages.groupBy("request_id", "page", "fetched_at").agg(F.max("page_id").alias("page_id"))
+    winners = fetches.groupBy("request_id", "page").agg(F.max_by("page_id", "fetched_at").alias("page_id"))
+    return pages.join(winners.select("page_id").hint("shuffle_hash"), "page_id", "left_semi")
 
 
 def page_records(pages: DataFrame) -> DataFrame:
-    """One row per record of each kept page: facility, request_id, page, rec (map)."""
-    parsed = pages.select("facility", "request_id", "page",
-                          F.from_json("body", PAGE_SCHEMA).getField("data").alias("data"))
-    return parsed.select("facility", "request_id", "page", F.explode("data").alias("rec"))
+    """One row per record of each kept page, with its place in the page and its fields (``rec``, a map)."""
+    about = ["facility", "request_id", "page", "page_id", "fetched_at"]
+    parsed = pages.select(*about, F.from_json("body", PAGE_SCHEMA).getField("data").alias("data"))
+    return parsed.select(*about, F.posexplode("data").alias("place", "rec"))
+
+
+def used_fields(records: DataFrame) -> DataFrame:
+    """Records with only those fields that levels are made of."""
+    names = (*DATE_FIELDS, "full", "level", "gasInStorage", "workingGasVolume", "country")
+    return records.withColumn("rec", F.map_filter("rec", lambda name, _: name.isin(*names)))
 
 
 def record_fields(records: DataFrame) -> DataFrame:
@@ -81,6 +94,37 @@ def facility_profile(records: DataFrame) -> DataFrame:
                        "max_full", "n_records")
 
 
+def record_day(rec) -> Column:
+    """Day of a record by its facility's ``date_field``."""
+    day_text = F.lit(None).cast("string")
+    for k in reversed(DATE_FIELDS):
+        day_text = F.when(F.col("date_field") == k, rec[k]).otherwise(day_text)
+    return parse_iso_day(day_text)
+
+
+def country_levels(records: DataFrame, profile: DataFrame) -> DataFrame:
+    """``(country, date, gas_in_storage, working_gas_volume, level_pct, n_facilities)``.
+
+    Stocks and volumes are summed over each country's facilities, and over all
+    of them as country 'EU'. A record counts if its day is valid, its stock a
+    number and its volume a number above 0; of several for one facility and
+    day the last fetched counts (then the higher page id, then the later place
+    in the page). Days without a record are not filled.
+    """
+    r = F.col("rec")
+    rows = records.join(profile.select("facility", "date_field"), "facility").select(
+        "facility", record_day(r).alias("date"), r["country"].alias("country"),
+        null_non_finite(parse_number(r["gasInStorage"])).alias("gas"),
+        null_non_finite(parse_number(r["workingGasVolume"])).alias("volume"), "fetched_at", "page_id", "place")
+    newest = F.max_by(F.struct("country", "gas", "volume"), F.struct("fetched_at", "page_id", "place")).alias("r")
+    daily = rows.where("date IS NOT NULL AND gas IS NOT NULL AND volume > 0").groupBy("facility", "date").agg(newest)
+    # each record counts for its country and for the whole; a null country stays apart from the whole
+    areas = F.explode(F.array(F.col("r.country"), F.lit("EU"))).alias("country")
+    return (daily.select(areas, "date", "r.gas", "r.volume").groupBy("country", "date")
+            .agg(F.sum("gas").alias("gas_in_storage"), F.sum("volume").alias("working_gas_volume"),
+                 (100 * F.sum("gas") / F.sum("volume")).alias("level_pct"), F.count(F.lit(1)).alias("n_facilities")))
+
+
 def level_rows(records: DataFrame, profile: DataFrame) -> DataFrame:
     """``(facility, date, level_pct)`` per record; bad day or level dropped.
 
@@ -90,9 +134,6 @@ def level_rows(records: DataFrame, profile: DataFrame) -> DataFrame:
     """
     r = F.col("rec")
     joined = records.join(profile, "facility")
-    day_text = F.lit(None).cast("string")
-    for k in reversed(DATE_FIELDS):
-        day_text = F.when(F.col("date_field") == k, r[k]).otherwise(day_text)
     full = parse_number(r["full"])
     gis = parse_number(r["gasInStorage"])
     wgv = parse_number(r["workingGasVolume"])
@@ -103,12 +144,14 @@ def level_rows(records: DataFrame, profile: DataFrame) -> DataFrame:
                     F.when(F.col("max_full") <= FRACTION_MAX, full * 100.0).otherwise(full))
               .when(F.col("source") == "level", parse_number(r["level"]))
               .when(F.col("source") == "ratio", ratio))
-    out = joined.select("facility", parse_iso_day(day_text).alias("date"), level.alias("level_pct"))
+    out = joined.select("facility", record_day(r).alias("date"), level.alias("level_pct"))
     return out.where(F.col("date").isNotNull() & F.col("level_pct").isNotNull())
 
 
 def check_profile(profile: DataFrame) -> None:
     """Fail when some facility has no date field or no level field."""
+    if profile.isEmpty():
+        raise NoStorageRecords("the saved pages hold no record")
     bad = (profile.where(F.col("date_field").isNull() | (F.col("source") == "none"))
                   .select("facility", "date_field", "source").limit(1).collect())
     if bad:

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from dayline.functions.events import ID_COLUMNS, carried_column
 from dayline.operators.align import calendar_spine
+from dayline.operators.port_calls import port_calls
 from dayline.operators.rollup import (approx_daily_vessels, clean_events, daily_event_counts,
                                       file_headers, label_profile)
 from dayline.plans.sqlparts import EVENT_TEXT, event_time
 from dayline.session import table_path
+from dayline.sources.event_contents import read_event_contents, vessel_column
 from dayline.sources.tables import read_table, write_table
 
 
@@ -184,3 +186,75 @@ SELECT s.terminal, s.date, coalesce(departures, 0) AS departures, coalesce(arriv
        coalesce(unique_vessels, 0) AS unique_vessels
 FROM spine s LEFT JOIN nn USING (terminal, date)
 """
+
+
+def vessel_port_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each vessel stayed at each terminal, one row per port call."""
+    return port_calls(_events(spark, tables_dir))
+
+
+VESSEL_PORT_CALLS_SQL = f"""
+WITH e AS (
+  SELECT vessel_id, terminal, {event_time(EVENT_TEXT)} AS t, upper(event_type) AS label FROM vessel_events
+  WHERE vessel_id IS NOT NULL AND terminal IS NOT NULL),
+d AS (
+  SELECT *, lag(t) OVER (PARTITION BY vessel_id, terminal ORDER BY t) AS before
+  FROM (SELECT DISTINCT vessel_id, terminal, t FROM e WHERE t IS NOT NULL AND contains(label, 'DEP')))
+SELECT d.vessel_id, d.terminal, min(a.t) AS arrived, d.t AS departed,
+       epoch(d.t - min(a.t)) / 3600.0 AS hours
+FROM d JOIN e a ON a.vessel_id = d.vessel_id AND a.terminal = d.terminal AND contains(a.label, 'ARR')
+               AND a.t < d.t AND (d.before IS NULL OR a.t >= d.before)
+GROUP BY d.vessel_id, d.terminal, d.t
+"""
+
+
+def _file_events(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str | None]:
+    """Rows of the event files, parsed once and written, and their vessel column."""
+    rows = write_table(read_event_contents(read_table(spark, tables_dir, "vessel_event_files")),
+                       table_path(spark, tables_dir, "event_file_rows"))
+    if rows.isEmpty():
+        raise NoInputError("no event files")
+    return rows.where("ids IS NULL"), vessel_column(rows)
+
+
+def _file_counts(events: DataFrame, id_col: str | None, keys=()) -> DataFrame:
+    counts = daily_event_counts(events, keys=keys, id_col=id_col, time_columns=("time_text",))
+    return counts if id_col else counts.withColumn("unique_vessels", F.lit(0).cast("bigint"))
+
+
+def vessel_event_rollup_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily departures, arrivals and distinct vessels over event files with differing headers."""
+    return write_table(_file_counts(*_file_events(spark, tables_dir)), table_path(spark, tables_dir, "event_files_daily"))
+
+
+def terminals_named(texts: DataFrame, codes: DataFrame) -> DataFrame:
+    """``(destination, named)``: the one terminal whose code occurs in each distinct text.
+
+    Case does not matter; texts that name no terminal or several are left out.
+    Codes are looked up by equality with the text's pieces of their lengths,
+    so texts and codes are never compared pair by pair.
+    """
+    codes = codes.where("terminal_code <> ''").select(F.col("terminal_code").alias("named"),
+                                                      F.lower("terminal_code").alias("piece")).distinct()
+    lengths = [r[0] for r in codes.select(F.length("piece")).distinct().collect()]
+    text = F.lower("destination")
+
+    def pieces_of(n: int):
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.substring(text, start, F.lit(n)))
+
+    found = (texts.select("destination").distinct()
+                  .select("destination", F.explode(F.array_distinct(F.concat(F.array().cast("array<string>"), *map(pieces_of, lengths))))
+                          .alias("piece")).join(codes, "piece"))
+    return (found.groupBy("destination").agg(F.min("named").alias("named"), F.max("named").alias("_last"))
+                 .where("named = _last").drop("_last"))
+
+
+def event_files_by_terminal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts per terminal from event files; the destination tells the terminal where none is given."""
+    events, id_col = _file_events(spark, tables_dir)
+    unknown = F.col("terminal").isNull() & F.col("destination").isNotNull()
+    named = terminals_named(events.where(unknown), read_table(spark, tables_dir, "terminals"))
+    inferred = events.where(unknown).join(named, "destination", "left").withColumn("terminal", F.col("named"))
+    rows = events.where(~unknown).unionByName(inferred.drop("named"))
+    return write_table(_file_counts(rows, id_col, ["terminal"]), table_path(spark, tables_dir, "event_files_by_terminal"))

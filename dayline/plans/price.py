@@ -35,9 +35,9 @@ class PriceInputError(ValueError):
     """A required price input (anchor or fuel mix) is missing."""
 
 
-def price_spec(anchor_fill: str = "zero", backward_fill: bool = True) -> FeatureSpec:
+def price_spec(anchor_fill: str = "zero", backward_fill: bool = True, keep_unlabelled: bool = False) -> FeatureSpec:
     return FeatureSpec(anchor="henry_hub", anchor_fill=anchor_fill, lags=LAGS, means=MEANS,
-                       horizons=HORIZONS, backward_fill=backward_fill)
+                       horizons=HORIZONS, backward_fill=backward_fill, keep_unlabelled=keep_unlabelled)
 
 
 def price_covariates(spark: SparkSession, tables_dir: str) -> list[Covariate]:
@@ -56,13 +56,13 @@ def price_covariates(spark: SparkSession, tables_dir: str) -> list[Covariate]:
 
 
 def build_price(spark: SparkSession, tables_dir: str, anchor_fill: str = "zero",
-                backward_fill: bool = True, name: str = "price_features") -> DataFrame:
+                backward_fill: bool = True, name: str = "price_features", keep_unlabelled: bool = False) -> DataFrame:
     anchor = price_series_daily(spark, tables_dir)
     if anchor.limit(1).count() == 0:
         raise PriceInputError("no price anchor rows")
     covs = price_covariates(spark, tables_dir)
     check_covariates(covs, KEYS)
-    out = build_features(anchor, KEYS, price_spec(anchor_fill, backward_fill), covs)
+    out = build_features(anchor, KEYS, price_spec(anchor_fill, backward_fill, keep_unlabelled), covs)
     return write_table(out, table_path(spark, tables_dir, name))
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayline.operators.align import daily_grid, forward_fill
-from dayline.operators.storage import (check_profile, facility_profile, latest_pages, level_rows,
-                                       page_records, record_fields)
+from dayline.operators.storage import (NoStorageRecords, check_profile, country_levels, facility_profile, latest_pages, level_rows,
+                                       page_records, record_fields, used_fields)
 from dayline.plans.sqlparts import iso_day, number
 from dayline.session import table_path
 from dayline.sources.tables import read_table, write_table
@@ -22,19 +22,33 @@ def storage_records(pages: DataFrame) -> DataFrame:
     return page_records(latest_pages(pages))
 
 
-def normalize_storage(pages: DataFrame, check: bool = True) -> DataFrame:
+def normalize_storage(pages: DataFrame) -> DataFrame:
     """Saved pages -> ``(facility, date, level_pct)``, one row per usable record."""
     records = storage_records(pages)
-    profile = facility_profile(records)
-    if check:
-        check_profile(profile)
-    return level_rows(records, profile)
+    return level_rows(records, facility_profile(records))
+
+
+def written_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the saved pages, parsed once and written for the steps that read them again."""
+    records = used_fields(storage_records(_pages(spark, tables_dir)))
+    return write_table(records, table_path(spark, tables_dir, "storage_records"))
 
 
 def storage_level_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily storage fill level (percent) per facility from the saved pages."""
-    out = normalize_storage(_pages(spark, tables_dir))
-    return write_table(out, table_path(spark, tables_dir, "storage_daily"))
+    records = written_records(spark, tables_dir)
+    profile = facility_profile(records)
+    check_profile(profile)
+    return write_table(level_rows(records, profile), table_path(spark, tables_dir, "storage_daily"))
+
+
+def storage_country_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily stock, volume and fill level per country and for the whole EU."""
+    records = written_records(spark, tables_dir)
+    if records.isEmpty():
+        raise NoStorageRecords("the saved pages hold no record")
+    out = country_levels(records, facility_profile(records))
+    return write_table(out, table_path(spark, tables_dir, "storage_country_daily"))
 
 
 def storage_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,7 +58,7 @@ def storage_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def storage_autoscale_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per facility: level source used, largest fraction, whether it was scaled."""
-    records = storage_records(_pages(spark, tables_dir))
+    records = written_records(spark, tables_dir)
     profile = facility_profile(records)
     kept = level_rows(records, profile).groupBy("facility").agg(F.count(F.lit(1)).alias("n_rows"))
     is_full = F.col("source") == "full"
@@ -124,6 +138,33 @@ SELECT p.facility, source, CASE WHEN source = 'full' THEN max_full END AS max_fu
 FROM prof p LEFT JOIN kept k USING (facility)
 """
 
+STORAGE_COUNTRY_DAILY_SQL = f"""
+WITH pages AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id, page ORDER BY fetched_at DESC, page_id DESC) AS rk
+    FROM storage_pages) WHERE rk = 1),
+lists AS (SELECT facility, fetched_at, page_id, CAST(json_extract(body, '$.data') AS JSON[]) AS data FROM pages),
+recs AS (SELECT facility, fetched_at, page_id, unnest(data) AS rec, generate_subscripts(data, 1) AS place FROM lists),
+prof AS (
+  SELECT facility,
+    CASE WHEN {_has('gasDayStart')} THEN 'gasDayStart' WHEN {_has('gasDay')} THEN 'gasDay'
+         WHEN {_has('date')} THEN 'date' WHEN {_has('day')} THEN 'day'
+         WHEN {_has('period')} THEN 'period' WHEN {_has('time')} THEN 'time' END AS date_field
+  FROM recs GROUP BY facility),
+vals AS (
+  SELECT facility, {iso_day("json_extract_string(rec, '$.' || date_field)")} AS date, rec->>'country' AS country,
+         {number("rec->>'gasInStorage'")} AS gas, {number("rec->>'workingGasVolume'")} AS volume,
+         fetched_at, page_id, place
+  FROM recs JOIN prof USING (facility)),
+daily AS (
+  SELECT * FROM vals WHERE date IS NOT NULL AND isfinite(gas) AND isfinite(volume) AND volume > 0
+  QUALIFY row_number() OVER (PARTITION BY facility, date ORDER BY fetched_at DESC, page_id DESC, place DESC) = 1)
+SELECT country, date, sum(gas) AS gas_in_storage, sum(volume) AS working_gas_volume,
+       100 * sum(gas) / sum(volume) AS level_pct, count(*) AS n_facilities
+FROM (SELECT country, date, gas, volume FROM daily UNION ALL SELECT 'EU', date, gas, volume FROM daily)
+GROUP BY country, date
+"""
+
 STORAGE_LEVEL_DENSE_SQL = f"""
 WITH lv AS ({STORAGE_LEVEL_DAILY_SQL}),
 spine AS (

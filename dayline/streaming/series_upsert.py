@@ -10,7 +10,6 @@ query checkpoint tracks which source files were consumed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dayline.operators.series import latest_per_day, parsed_records
 from dayline.plans.sqlparts import iso_day, number
@@ -22,9 +21,7 @@ COLUMNS = ["series_id", "date", "value", "fetched_at"]
 
 
 def keep_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
-    best = F.max(F.struct("fetched_at", "value")).alias("b")
-    return (current.unionByName(updates).groupBy(*KEYS).agg(best)
-                   .select(*KEYS, "b.value", "b.fetched_at"))
+    return latest_per_day(current.unionByName(updates), ["series_id"], value_col="value", keep_fetched=True)
 
 
 def upsert_batch(batch: DataFrame, table: str) -> None:

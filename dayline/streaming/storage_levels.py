@@ -32,7 +32,7 @@ def process_batch(batch: DataFrame, epoch: int, pages_table: str, levels_table:
                   .join(touched, "facility", "left_semi").drop("batch_id"))
     # a facility without a usable row still gets one, without a day, so that its older rows go
     emptied = touched.select("facility", F.lit(None).cast("date").alias("date"), F.lit(None).cast("double").alias("level_pct"))
-    levels = normalize_storage(pages, check=False).select(*COLUMNS).unionByName(emptied)
+    levels = normalize_storage(pages).select(*COLUMNS).unionByName(emptied)
     (levels.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("facility").parquet(levels_table))
 

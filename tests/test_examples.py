@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dayline.operators.features import Covariate, FeatureSpec, build_features
 from dayline.operators.ridge import fit_ridge, prediction
-from dayline.operators.shocks import UnknownShockColumn, parse_shock_sets, scenario_rows
+from dayline.operators.shocks import UnknownShockColumn, scenario_rows, shock_entries
 from dayline.plans.flow import fold_assignment
 from dayline.plans.storage import normalize_storage
 from dayline.sources.event_files import daily_event_counts_from_files
@@ -144,7 +144,7 @@ def test_median_imputation_ridge_and_shocks(spark):
                                  "scenario_id bigint, name string, horizon int, rows int, mode string, shocks string")
     with warnings.catch_warnings(record=True) as caught:
         warnings.simplefilter("always")
-        sets = parse_shock_sets(spec, ["x"])
+        sets = shock_entries(spec, ["x"])
     assert sum(issubclass(w.category, UnknownShockColumn) for w in caught) == 1
     shocked = scenario_rows(feats, ["key"], sets)
     model_df = fit_ridge(feats, ["key"], ["x"], (1,))
