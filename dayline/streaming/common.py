@@ -1,17 +1,13 @@
-"""Shared pieces of the incremental jobs: stream sources and partition merges.
+"""Shared pieces of the incremental jobs: stream sources and append-only tables.
 
-Sinks are partitioned Parquet tables updated from ``foreachBatch``. A batch
-rewrites only the partitions it touches (dynamic partition overwrite), and
-every merge is idempotent -- replaying an epoch after a failure yields the
-same table -- so together with the query checkpoint the sinks are
-exactly-once without a transactional table format.
+A batch adds its own folder to the table, ``batch_id=<n>``, and touches no
+other one. Running a batch again after a failure replaces its own folder
+alone, so nothing is lost or counted twice. Readers combine what the batches
+hold; the cost of a batch does not grow with the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,43 +29,14 @@ def parquet_stream(spark: SparkSession, source: str, schema, max_files: int | No
     return reader.parquet(source)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
+def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Write a batch's rows to its own folder of ``table``."""
+    rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
-def replace_rows(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge rule: an update replaces the stored row with the same keys (nulls match)."""
-    def combine(current: DataFrame, updates: DataFrame) -> DataFrame:
-        kept = current.join(updates, null_safe_on(current, updates, keys), "left_anti")
-        return kept.unionByName(updates)
-    return combine
 
-
-def merge_partitions(updates: DataFrame, path: str, partition_cols: Sequence[str],
-                     combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    """Merge ``updates`` into the partitioned Parquet table at ``path``.
-
-    Only partitions present in ``updates`` are read and rewritten. The merged
-    rows are checkpointed (materialized in the shared checkpoint folder)
-    before the overwrite, because the overwrite replaces the files they were
-    read from.
-    """
-    spark = updates.sparkSession
-    updates = updates.checkpoint()
-    if path_exists(spark, path):
-        touched = updates.select(*partition_cols).distinct()
-        current = spark.read.schema(updates.schema).parquet(path)
-        current = current.join(touched, null_safe_on(current, touched, partition_cols), "left_semi")
-        merged = combine(current.select(*updates.columns), updates).checkpoint()
-    else:
-        merged = updates
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(*partition_cols).parquet(path))
+def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows of all batches; ``schema`` keeps text that looks like a number as text."""
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(table).drop("batch_id")
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -1,10 +1,9 @@
 """Incremental daily series table: API records in, latest value per series day out.
 
 Each micro-batch is reduced to its latest record per (series_id, date) and
-merged into the table: a record replaces the stored one only when fetched
-later (ties: larger value), so late revisions win and late stale fetches
-change nothing, in any arrival order. The table itself is the state; the
-query checkpoint tracks which source files were consumed.
+added to the table. Reading it picks, per series day, the record fetched last
+(ties: larger value), so late revisions win and late stale fetches change
+nothing, in any arrival order.
 """
 
 from __future__ import annotations
@@ -14,31 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from dayline.operators.series import latest_per_day, parsed_records
 from dayline.plans.sqlparts import iso_day, number
 from dayline.session import table_path
-from dayline.streaming.common import merge_partitions, parquet_stream, run_to_end, table_glob
+from dayline.streaming.common import parquet_stream, read_batches, run_to_end, table_glob, write_batch
 
-KEYS = ["series_id", "date"]
-COLUMNS = ["series_id", "date", "value", "fetched_at"]
+SCHEMA = "series_id string, date date, value double, fetched_at timestamp"
 
 
-def keep_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
-    return latest_per_day(current.unionByName(updates), ["series_id"], value_col="value", keep_fetched=True)
-
-
-def upsert_batch(batch: DataFrame, table: str) -> None:
-    latest = latest_per_day(parsed_records(batch), ["series_id"], keep_fetched=True)
-    merge_partitions(latest.select(*COLUMNS), table, ["series_id"], keep_latest)
+def upsert_batch(batch: DataFrame, batch_id: int, table: str) -> None:
+    write_batch(latest_per_day(parsed_records(batch), ["series_id"], keep_fetched=True), table, batch_id)
 
 
 def start_series_upsert(spark: SparkSession, source: str, schema, table: str, checkpoint: str,
                         max_files: int | None = None):
     """Start the upsert stream over Parquet files at ``source`` (processes what is there, then stops)."""
     stream = parquet_stream(spark, source, schema, max_files)
-    return (stream.writeStream.foreachBatch(lambda df, _epoch: upsert_batch(df, table))
+    return (stream.writeStream.foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, table))
                   .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_series_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema("series_id string, date date, value double, fetched_at timestamp").parquet(table).select(*COLUMNS)
+    """``(series_id, date, value, fetched_at)``, the latest record of each series day."""
+    return latest_per_day(read_batches(spark, table, SCHEMA), ["series_id"], value_col="value", keep_fetched=True)
 
 
 def series_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

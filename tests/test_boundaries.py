@@ -12,7 +12,8 @@ from dayline.session import table_path
 from dayline.sources.event_files import daily_event_counts_from_files
 from dayline.sources.fallback import load_storage_fallback
 from dayline.sources.tables import write_table
-from dayline.streaming.storage_levels import process_batch, read_levels_table
+from dayline.streaming.common import write_batch
+from dayline.streaming.storage_levels import parsed_pages, read_levels_table
 
 DAY = dt.date(2024, 1, 1)
 
@@ -50,7 +51,7 @@ def test_quoted_header_and_infinite_level(spark, tmp_path):
 
 
 def test_storage_stream_keeps_codes_and_drops_emptied_facilities(spark, sf0001, tmp_path):
-    pages, levels = str(tmp_path / "pages"), str(tmp_path / "levels")
+    levels = str(tmp_path / "levels")
     schema = spark.read.parquet(f"{sf0001}/storage_pages.parquet").schema
     def batch(page_id, facility, records):
         body = '{"last_page": 1, "total": 1, "data": [%s]}' % records
@@ -58,9 +59,9 @@ def test_storage_stream_keeps_codes_and_drops_emptied_facilities(spark, sf0001,
                 "fetched_at": dt.datetime(2024, 1, page_id), "body": body}
         return spark.createDataFrame([[made[f.name] for f in schema]], schema)
     full = '{"gasDayStart": "2024-01-01", "full": "55.5"}'
-    process_batch(batch(1, "002", '{"gasDayStart": "2024-01-01"}'), 0, pages, levels)  # no level field yet
-    process_batch(batch(2, "001", full), 1, pages, levels)
-    process_batch(batch(2, "001", full), 1, pages, levels)  # replayed
+    write_batch(parsed_pages(batch(1, "002", '{"gasDayStart": "2024-01-01"}')), levels, 0)  # no level field yet
+    write_batch(parsed_pages(batch(2, "001", full)), levels, 1)
+    write_batch(parsed_pages(batch(2, "001", full)), levels, 1)  # replayed
     assert [tuple(r) for r in read_levels_table(spark, levels).select("facility", "date", F.col("level_pct")).collect()] == [("001", DAY, 55.5)]
-    process_batch(batch(3, "001", ""), 2, pages, levels)
+    write_batch(parsed_pages(batch(3, "001", "")), levels, 2)
     assert read_levels_table(spark, levels).count() == 0

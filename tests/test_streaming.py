@@ -51,7 +51,7 @@ def test_stream_with_restart_matches_batch(spark, data_root, scratch, kind):
         elif kind == "events":
             q = start_event_counts(spark, source, schema, table, ckpt, max_files=2)
         else:
-            q = start_storage_levels(spark, source, schema, os.path.join(base, "pages"), table, ckpt, max_files=1)
+            q = start_storage_levels(spark, source, schema, table, ckpt, max_files=1)
         q.awaitTermination()
         assert q.exception() is None
 
@@ -66,3 +66,30 @@ def test_stream_with_restart_matches_batch(spark, data_root, scratch, kind):
         assert_same(read_counts_table(spark, table), tables, events.TERMINAL_EVENT_ROLLUP_SQL)
     else:
         assert_same(read_levels_table(spark, table), tables, storage.STORAGE_LEVEL_DAILY_SQL)
+
+
+def test_replayed_batches_and_emptied_pages(spark, scratch):
+    """A batch run twice counts once, and a later page without records removes what its earlier copy gave."""
+    from dayline.streaming.common import write_batch
+    from dayline.streaming.event_counts import vessel_day_counts
+    from dayline.streaming.storage_levels import parsed_pages
+
+    # rows made up for the test; the facility's name looks like a number
+    events = spark.createDataFrame([("T", "2024-01-01 10:00", "DEP", v) for v in ("a", "a", None)],
+                                   "terminal string, timestamp string, event_type string, vessel_id string")
+    table = os.path.join(scratch, "replayed-events")
+    for batch_id in (0, 1, 1):
+        write_batch(vessel_day_counts(events), table, batch_id)
+    assert [tuple(r)[2:] for r in read_counts_table(spark, table).collect()] == [(6, 0, 1)]
+
+    def pages(*rows):
+        return parsed_pages(spark.createDataFrame(rows, "page_id bigint, request_id string, facility string, page int, "
+                                                        "fetched_at string, body string")
+                            .selectExpr("* EXCEPT (fetched_at)", "CAST(fetched_at AS timestamp) AS fetched_at"))
+    table = os.path.join(scratch, "replayed-pages")
+    write_batch(pages((1, "r", "001", 1, "2024-01-01", '{"data": [{"date": "2024-01-01"}]}')), table, 0)
+    assert read_levels_table(spark, table).count() == 0
+    write_batch(pages((2, "r", "001", 2, "2024-01-01", '{"data": [{"date": "2024-01-01", "full": "40"}]}')), table, 1)
+    assert [r["facility"] for r in read_levels_table(spark, table).collect()] == ["001"]
+    write_batch(pages((3, "r", "001", 2, "2024-01-02", '{"data": []}')), table, 2)
+    assert read_levels_table(spark, table).count() == 0
