@@ -5,10 +5,11 @@ often these occur. If the n-gram occurs nowhere else, the shorter one counts
 instead, times 0.4 for each step. A document is scored by all others: its own
 occurrences are taken off the counts, or every sentence would know itself.
 
-The n-gram counts form a table partitioned by hash. Documents are dealt into
-blocks. Each block sends every distinct n-gram once, with its count, to the
-n-gram's partition and gets back how often it occurs in other blocks, in the
-same order. So the most frequent n-gram costs one entry per block.
+The n-gram counts form a table partitioned by ranges of the hash. Documents are
+dealt into blocks. Each block sends every distinct n-gram once, with its count,
+to the n-gram's partition and gets back how often it occurs in other blocks, in
+the same order. So the most frequent n-gram costs one entry per block. The
+hashes travel in ascending order as the gaps between them, which are shorter.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from dayline.llm.hashing import WordHasher, ngrams
 
 _BACKOFF = 0.4
+#: An n-gram is known by the upper 52 bits of its hash; among 10^10 n-grams one in 400,000 shares them with another.
+_DROPPED_BITS = np.uint64(12)
 _HASHER = WordHasher()
 
 
@@ -43,15 +46,21 @@ def _grams(texts: list[bytes], order: int) -> tuple[list[np.ndarray], np.ndarray
     return numbers, starts, values, counts
 
 
-def _bytes(hashes: np.ndarray) -> bytes:
-    """The upper 48 bits of each hash."""
-    return np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes()
+def _ranges(values: np.ndarray, parts: int) -> np.ndarray:
+    """Where each partition's share of the ascending hashes begins, and the last one's end."""
+    part = ((values >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    return np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
 
 
-def _from_bytes(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // 6, 8), np.uint8)
-    out[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
-    return out.view("<u8").ravel()
+def _packed(numbers: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones, and so on, compressed."""
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * n, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view("<u8").ravel()
 
 
 def _texts(block: pa.Table) -> list[bytes]:
@@ -82,7 +91,7 @@ def _scores(numbers: list[np.ndarray], starts: np.ndarray, elsewhere: np.ndarray
     return sums
 
 
-def score_documents(documents: DataFrame, order: int = 2, block_bytes: int = 3 << 20, part_bytes: int = 8 << 20) -> DataFrame:
+def score_documents(documents: DataFrame, order: int = 3, block_bytes: int = 3 << 20, part_bytes: int = 8 << 20) -> DataFrame:
     """``(doc_id, n_words, log10_score, log10_per_word)``.
 
     Words are separated by ASCII white space, A-Z lower-cased. ``order`` is the
@@ -98,34 +107,32 @@ def score_documents(documents: DataFrame, order: int = 2, block_bytes: int = 3 <
 
     def count(block: pa.Table) -> pa.Table:
         _, _, values, counts = _grams(_texts(block), order)
-        part = (values % np.uint64(parts)).astype(np.int64)
-        by_part = np.argsort(part, kind="stable")
-        ends = np.cumsum(np.bincount(part, minlength=parts))
-        rows = [(p, block.column("block")[0].as_py(), _bytes(values[own]), counts[own].astype("<u4").tobytes())
-                for p, own in enumerate(np.split(by_part, ends[:-1])) if len(own)]
-        kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
-        return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True) if rows else [[]] * 4, kinds, strict=True)],
-                                    names=["part", "block", "grams", "counts"])
+        begins, keys, number = _ranges(values, parts), values >> _DROPPED_BITS, block.column("block")[0].as_py()
+        rows = [(p, number, b - a, _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(counts[a:b]))
+                for p, (a, b) in enumerate(zip(begins[:-1], begins[1:], strict=True)) if a < b]
+        kinds = (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
+        return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True) if rows else [[]] * 5, kinds, strict=True)],
+                                    names=["part", "block", "entries", "gaps", "counts"])
 
     def add(part: pa.Table) -> pa.Table:
-        grams = [_from_bytes(g) for g in part.column("grams").to_pylist()]
-        counts = np.concatenate([np.frombuffer(c, "<u4") for c in part.column("counts").to_pylist()])
-        _, at = np.unique(np.concatenate(grams), return_inverse=True)
+        sizes = part.column("entries").to_pylist()
+        keys = np.concatenate([np.cumsum(_unpacked(g, n)) for g, n in zip(part.column("gaps").to_pylist(), sizes, strict=True)])
+        counts = np.concatenate([_unpacked(c, n) for c, n in zip(part.column("counts").to_pylist(), sizes, strict=True)]).astype(np.int64)
+        _, at = np.unique(keys, return_inverse=True)
         others = np.bincount(at, counts)[at].astype(np.int64) - counts
         return pa.table({"block": part.column("block"), "part": part.column("part"), "others": pa.array(
-            [o.astype("<u4").tobytes() for o in np.split(others, np.cumsum([len(g) for g in grams])[:-1])], pa.binary())})
+            [_packed(o) for o in np.split(others, np.cumsum(sizes)[:-1])], pa.binary())})
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
         numbers, starts, values, counts = _grams(_texts(block), order)
-        part, elsewhere = (values % np.uint64(parts)).astype(np.int64), counts.astype(np.int64)
-        by_part = np.argsort(part, kind="stable")
-        begins = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
+        begins, elsewhere = _ranges(values, parts), counts.astype(np.int64)
         for p, others in zip(found.column("part").to_pylist(), found.column("others").to_pylist(), strict=True):
-            elsewhere[by_part[begins[p]:begins[p + 1]]] += np.frombuffer(others, "<u4")
+            a, b = begins[p:p + 2]
+            elsewhere[a:b] += _unpacked(others, int(b - a)).astype(np.int64)
         return pa.table({"doc_id": block.column("doc_id"), "n_words": pa.array(np.diff(starts), pa.int64()),
                          "log10_score": _scores(numbers, starts, elsewhere, float(total or 1))})
 
-    table = (dealt.groupBy("block").applyInArrow(count, "part int, block int, grams binary, counts binary")
+    table = (dealt.groupBy("block").applyInArrow(count, "part int, block int, entries int, gaps binary, counts binary")
              .groupBy("part").applyInArrow(add, "block int, part int, others binary"))
     kind = dict(docs.dtypes)["doc_id"]
     scored = dealt.groupBy("block").cogroup(table.groupBy("block")).applyInArrow(score, f"doc_id {kind}, n_words long, log10_score double")

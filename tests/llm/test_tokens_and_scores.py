@@ -62,3 +62,11 @@ def test_scores_equal_a_direct_count(documents, order):
         assert got[i].n_words == n
         assert got[i].log10_score == pytest.approx(score)
     assert score_documents(documents(texts).limit(0)).count() == 0
+
+
+def test_scores_look_two_words_back(documents):
+    # "c" always follows "a b" and only half of the "b"s
+    texts = ["a b c", "a b c", "x b d", "x b d"]
+    got = {r.doc_id: r.log10_score for r in score_documents(documents(texts)).collect()}
+    # elsewhere "a" occurs once (of 12 words in all), and then "b" and "c" always follow
+    assert got[0] == pytest.approx(math.log10(1 / 12))
