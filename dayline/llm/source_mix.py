@@ -5,14 +5,18 @@ receive a fixed share of all slots, one block of documents per slot. Block k of
 a source with share w may not run before slot floor(k / w) and must have run by
 slot ceil((k + 1) / w). Always taking the released block with the earliest
 deadline meets every deadline, so no source is ever a whole block ahead of its
-share or behind it. With whole-number quotas the schedule repeats, so that one
-cycle is worked out and applied to all blocks with joins.
+share or behind it. The slots are dealt in cycles. A cycle's whole-number quotas
+are what the exact shares of all slots so far leave to be had, so that rounding
+errors do not add up. Cycles with equal quotas share one schedule, which joins
+apply to all blocks.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,25 +24,37 @@ from pyspark.sql import functions as F
 from dayline.llm.scratch import stored
 
 
-def quotas(weights: list[float], slots: int) -> list[int]:
-    """Whole slots per cycle for each weight, at least one each, ``slots`` in all."""
-    total = sum(weights)
-    exact = [w / total * slots for w in weights]
-    whole = [max(1, int(x)) for x in exact]
-    by_rest = sorted(range(len(exact)), key=lambda i: (whole[i] - exact[i], i))
-    for i in by_rest[:max(0, slots - sum(whole))]:
-        whole[i] += 1
-    while sum(whole) > slots:  # the floor of one slot went beyond the cycle
-        whole[max(range(len(whole)), key=lambda i: (whole[i] - exact[i] if whole[i] > 1 else -1.0, i))] -= 1
-    return whole
+def cycle_quotas(weights: Sequence[float], blocks: Sequence[int], slots: int) -> Iterator[list[int]]:
+    """Each cycle's blocks by source, ``slots`` in all, until every source has had its ``blocks``.
+
+    After each cycle a source has had its exact share of all slots, rounded up or
+    down. Those whose next block is due first are rounded up. A source that is
+    used up drops out after the cycle, and the others' shares count from there.
+    """
+    exact = [Fraction(w) for w in weights]
+    unit = math.lcm(*(w.denominator for w in exact))
+    parts = [int(w * unit) for w in exact]
+    had = [0] * len(parts)
+    while live := [i for i, n in enumerate(blocks) if had[i] < n]:
+        total, start, dealt = sum(parts[i] for i in live), list(had), 0
+        while all(had[i] < blocks[i] for i in live):
+            dealt += slots
+            now = list(had)
+            for i in live:
+                now[i] = max(had[i], start[i] + dealt * parts[i] // total)
+            begun = [i for i in live if (now[i] - start[i]) * total < dealt * parts[i]]
+            begun.sort(key=lambda i: (Fraction(now[i] - start[i] + 1, parts[i]), i))
+            for i in begun[:dealt - sum(now) + sum(start)]:
+                now[i] += 1
+            yield [n - h for n, h in zip(now, had, strict=True)]
+            had = now
 
 
 def schedule(quota: list[int]) -> list[tuple[int, int, int]]:
     """One cycle: (source, its block within the cycle, slot), earliest deadline first."""
     slots = sum(quota)
     released: dict[int, list[tuple[int, int]]] = {}
-    for source, q in enumerate(quota):
-        released.setdefault(0, []).append((source, 0))
+    released[0] = [(source, 0) for source, q in enumerate(quota) if q]
     ready: list[tuple[int, int, int]] = []
     plan = []
     for slot in range(slots):
@@ -60,8 +76,9 @@ def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None
     the smallest weight given. Without ``weights`` a source weighs its number of
     rows to the power ``flatten``, which favours small sources. A null source is
     one of its own. Every row stays, repeated ones too. The mixture holds to
-    less than one block of ``block_rows`` rows per source until a source is used
-    up; the others then go on in their proportions. Within a source the order is
+    less than two blocks of ``block_rows`` rows per source, however many rows
+    there are, until a source is used up: one for the place within a cycle, one
+    for the cycle's rounding. The others then go on in their proportions. Within a source the order is
     by a hash of ``doc_id``. Columns named slot or place are replaced.
     """
     spark = documents.sparkSession
@@ -70,25 +87,33 @@ def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None
     if not counts:
         return rows.withColumns({"slot": F.lit(0).cast("long"), "place": F.lit(0)})
     least = min((w for w in (weights or {}).values() if w > 0), default=1.0)
-    quota = quotas([max(weights.get(c.source, least), least * 1e-6) if weights else c.n ** flatten for c in counts],
-                   max(cycle_slots, 10 * len(counts)))
-    # a row for each source, and one for each slot of the cycle
-    sources = spark.createDataFrame([(c.source, i, quota[i]) for i, c in enumerate(counts)], "__name string, __group int, __quota int")
-    plan = spark.createDataFrame(schedule(quota), "__group int, __turn int, __at int")
+    shares = [max(weights.get(c.source, least), least * 1e-6) if weights else c.n ** flatten for c in counts]
+    sources = spark.createDataFrame([(c.source, i) for i, c in enumerate(counts)], "__name string, __group int")
+    kinds: dict[tuple[int, ...], int] = {}
+    cycles, had = [], [0] * len(counts)
+    for cycle, quota in enumerate(cycle_quotas(shares, [-(-c.n // block_rows) for c in counts], cycle_slots)):
+        kind = kinds.setdefault(tuple(quota), len(kinds))
+        cycles += [(kind, i, had[i], cycle * cycle_slots) for i, q in enumerate(quota) if q]
+        had = [h + q for h, q in zip(had, quota, strict=True)]
+    plan = spark.createDataFrame([(kind, *turn) for quota, kind in kinds.items() for turn in schedule(quota)],
+                                 "__kind int, __group int, __turn int, __at int")
+    slots = (spark.createDataFrame(cycles, "__kind int, __group int, __first long, __start long").join(F.broadcast(plan), ["__kind", "__group"])
+             .select("__group", F.expr("__first + __turn").alias("__block"), F.expr("__start + __at").alias("__slot")))
 
     # number the rows of a source within small buckets first, then add the rows of the buckets before
     buckets = sum(c.n for c in counts) // 2000 + 1
     dealt = (rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("__name")))
              .withColumn("__hash", F.xxhash64("doc_id")).withColumn("__bucket", F.pmod("__hash", F.lit(buckets))))
     before = Window.partitionBy("__group").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stored(dealt.groupBy("__group", "__bucket").agg(F.count("*").alias("__n"))
-                     .select("__group", "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before")), "offsets")
+    offsets = (dealt.groupBy("__group", "__bucket").agg(F.count("*").alias("__n"))
+               .withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0))))
+    # a source's slots ascend with its blocks
+    spans = stored(offsets.withColumn("__block", F.explode(F.expr(f"sequence(__before div {block_rows}, (__before + __n - 1) div {block_rows})")))
+                   .join(slots, ["__group", "__block"])
+                   .groupBy("__group", "__bucket", "__before").agg(F.array_sort(F.collect_list("__slot")).alias("__slots")), "offsets")
     within = Window.partitionBy("__group", "__bucket").orderBy("__hash", "doc_id")
-    numbered = (dealt.withColumn("__row", F.row_number().over(within)).join(offsets, ["__group", "__bucket"])
-                .withColumn("__row", F.col("__before") + F.col("__row") - 1)
-                .withColumn("__block", F.expr(f"__row div {block_rows}"))
-                .withColumn("__turn", F.expr("cast(__block % __quota as int)")))
-    return (numbered.join(F.broadcast(plan), ["__group", "__turn"])
-            .select(*rows.columns, F.expr(f"(__block div __quota) * {sum(quota)} + __at").alias("slot"),
-                    F.expr(f"cast(__row % {block_rows} as int)").alias("place"))
+    numbered = (dealt.withColumn("__row", F.row_number().over(within)).join(spans, ["__group", "__bucket"])
+                .withColumn("__row", F.col("__before") + F.col("__row") - 1))
+    return (numbered.select(*rows.columns, F.expr(f"__slots[cast(__row div {block_rows} - __before div {block_rows} as int)]").alias("slot"),
+                            F.expr(f"cast(__row % {block_rows} as int)").alias("place"))
             .orderBy("slot", "place"))

@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import itertools
 import random
 import zlib
 from collections import Counter
@@ -10,19 +11,32 @@ import pytest
 
 import corpus_pipeline
 from dayline.llm.metric_tree import nearest_by_product, whole_vectors
-from dayline.llm.source_mix import mix_sources, quotas, schedule
+from dayline.llm.source_mix import cycle_quotas, mix_sources, schedule
 from dayline.llm.warc import archive_pages, archived_records, records, split_members, warc_record
 
 
 @pytest.mark.parametrize("weights", [[1], [1, 1], [5, 3, 2], [0.9, 0.05, 0.05], [1] * 7 + [40], [1e-9, 1]])
-def test_schedule_stays_within_one_block(weights):
-    quota = quotas(weights, 100)
-    assert sum(quota) == 100 and min(quota) >= 1
+def test_schedule_stays_near_the_exact_weights(weights):
+    had, slots = Counter(), 0
+    for quota in itertools.islice(cycle_quotas(weights, [10**12] * len(weights), 100), 300):
+        assert sum(quota) == 100 and min(quota) >= 0
+        before = Counter(had)
+        for source, block, slot in schedule(quota):
+            assert block == had[source] - before[source]
+            had[source] += 1
+            slots += 1
+            assert all(abs(had[s] - before[s] - q * (slot + 1) / 100) < 1 for s, q in enumerate(quota))
+            assert all(abs(had[s] - w / sum(weights) * slots) < 2 for s, w in enumerate(weights))
+        assert all(abs(had[s] - w / sum(weights) * slots) < 1 for s, w in enumerate(weights))
+
+
+def test_mixture_does_not_drift(documents):
+    docs = documents([""] * 900, source=["a"] * 600 + ["b"] * 299 + ["rare"])
+    rows = mix_sources(docs, {"a": 2, "b": 1, "rare": 0.001}, block_rows=1, cycle_slots=10).collect()
     had = Counter()
-    for source, block, slot in schedule(quota):
-        assert block == had[source]
-        had[source] += 1
-        assert all(abs(had[s] - q * (slot + 1) / 100) < 1 for s, q in enumerate(quota))
+    for n, row in enumerate(rows[:880], 1):
+        had[row.source] += 1
+        assert abs(had["a"] - n * 2 / 3.001) < 2 and abs(had["b"] - n / 3.001) < 2
 
 
 def test_mix_keeps_every_row(documents):
