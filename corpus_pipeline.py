@@ -50,9 +50,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document."""
+    """The token ids of each document, and its slot and place in the mixture.
+
+    A table of several files is not read in the order it was written. Sorted by
+    slot and place, the result has the mixed order again.
+    """
     ship_package(spark)
-    return encode_documents(docs).select("doc_id", "lang", "source", "ids")
+    return encode_documents(mix_sources(docs)).select("doc_id", "lang", "source", "slot", "place", "ids")
 
 
 STAGES = [

@@ -96,4 +96,7 @@ def test_pipeline_stages_keep_the_columns(spark, sf0001):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         left = stage(spark, docs, sf0001)
         assert left.columns == docs.columns
-    assert corpus_pipeline.run(spark, sf0001).where("size(ids) > 1").count() > 100
+    done = corpus_pipeline.run(spark, sf0001)
+    assert done.where("size(ids) > 1").count() > 100
+    mixed = mix_sources(docs.join(done, "doc_id", "left_semi"))
+    assert [r.doc_id for r in done.orderBy("slot", "place").collect()] == [r.doc_id for r in mixed.collect()]
