@@ -13,6 +13,7 @@ Pages with equal payloads are stored once. The page with the largest id is the
 from __future__ import annotations
 
 import base64
+import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -137,7 +138,9 @@ def read_records(archives: DataFrame) -> DataFrame:
     """One row per record of normalised archives, each member read by its place in the index.
 
     ``(page_id, url, record_type, refers_to, payload_digest, payload_bytes, payload)``; a
-    revisit has no payload of its own.
+    revisit has no payload of its own, and its digest and length are those it
+    states. Those of other records are taken from the payload; it is an error if
+    the headers differ.
     """
     def number(text: str | None) -> int | None:
         return int(text.strip("<>").rpartition(":")[2]) if text else None
@@ -151,8 +154,13 @@ def read_records(archives: DataFrame) -> DataFrame:
                     head, _, rest = record.partition(_END)
                     http, _, body = rest[:-len(_END)].partition(_END)
                     warc, revisit = headers(head), b"WARC-Type: revisit" in head
+                    digest, size = warc["warc-payload-digest"].removeprefix("sha1:"), int(headers(http)["content-length"])
+                    if not revisit:
+                        stated, digest, size = (digest, size), base64.b32encode(hashlib.sha1(body).digest()).decode(), len(body)
+                        if stated != (digest, size):
+                            raise ValueError(f"payload of {warc['warc-record-id']} is damaged: SHA-1 {digest} and {size} bytes, but its headers say {stated}")
                     rows.append((number(warc["warc-record-id"]), warc.get("warc-target-uri"), warc["warc-type"], number(warc.get("warc-refers-to")),
-                                 warc["warc-payload-digest"].removeprefix("sha1:"), int(headers(http)["content-length"]), None if revisit else body))
+                                 digest, size, None if revisit else body))
                     if len(rows) == 256:
                         yield _records(rows)
                         rows = []

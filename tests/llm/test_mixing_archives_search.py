@@ -12,7 +12,7 @@ import pytest
 import corpus_pipeline
 from dayline.llm.metric_tree import nearest_by_product, whole_vectors
 from dayline.llm.source_mix import cycle_quotas, mix_sources, schedule
-from dayline.llm.warc import archive_pages, archived_records, records, split_members, warc_record
+from dayline.llm.warc import archive_pages, archived_records, normalise_archives, read_records, records, split_members, warc_record
 
 
 @pytest.mark.parametrize("weights", [[1], [1, 1], [5, 3, 2], [0.9, 0.05, 0.05], [1] * 7 + [40], [1e-9, 1]])
@@ -74,6 +74,16 @@ def test_records_come_back_from_archives(spark):
     assert archive_pages(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("kept", [b"<p>hullo</p>", b"<p>hello</p"])
+def test_damaged_payloads_are_an_error(spark, kept):
+    # made up for the test: the headers describe another text than the record holds
+    page = b"<p>hello</p>"
+    record = warc_record(1, "http://a/1", kept, len(page), hashlib.sha1(page).hexdigest(), None)
+    archives = normalise_archives(spark.createDataFrame([(gzip.compress(record),)], "content binary"))
+    with pytest.raises(Exception, match="payload of <urn:page:1> is damaged"):
+        read_records(archives).collect()
+
+
 def test_search_equals_all_products(spark):
     rng = np.random.default_rng(6)
     rows = [(i, (rng.normal(0, 0.1, 8) + (i % 5)).tolist()) for i in range(700)] + [(700 + i, [0.5] * 8) for i in range(300)]
