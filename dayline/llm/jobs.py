@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayline.llm.backoff_score import score_documents
+from dayline.llm.contamination import shared_passages
+from dayline.llm.filter_audit import audit_filters
 from dayline.llm.language_id import held_out, identify_languages
 from dayline.llm.metric_tree import nearest_by_product, whole_vectors
 from dayline.llm.piece_codec import token_digests
@@ -77,3 +79,15 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every twentieth vector the 20 others with the largest inner products."""
     vectors = whole_vectors(read_table(spark, tables_dir, "embeddings"))
     return nearest_by_product(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of benchmark texts, and of which."""
+    found = shared_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def filter_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from the documents of each language, in every order."""
+    return audit_filters(spark, f"{tables_dir}/documents.parquet", read_table(spark, tables_dir, "labels"))
