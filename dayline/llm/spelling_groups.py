@@ -26,10 +26,10 @@ from dayline.llm.scratch import stored
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 0xC0 else 32 for b in range(256))
 #: Distinct words counted in a task before their counts are passed on.
 _DISTINCT = 400_000
-#: A gram is in the dictionary if more than one in this many words begins or ends with it.
-SHARED = 2_000
+#: A gram is in the dictionary, and thus gets another letter, if more than one in this many words holds it.
+SHARED = 10
 #: Letters of the longest gram.
-LONGEST = 4
+LONGEST = 3
 
 
 def letter_runs(text: str) -> list[bytes]:
