@@ -2,8 +2,8 @@
 
 Documents arrive as a stream of files. Four filters look at one text alone; the fifth
 removes a text that a document with a smaller id has too, so its answer can change
-when that document arrives later. State keyed by the text holds its smallest id so
-far. A smaller id takes back what was counted for the former one and counts it again
+when that document arrives later. State keyed by the text, for a group of texts at a time,
+holds its smallest id so far. A smaller id takes back what was counted for the former one and counts it again
 as a copy. The result does not depend on the order of the files.
 
 From the counts by the set of failed filters follow the figures of all 120 orders.
@@ -16,6 +16,7 @@ import itertools
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,8 +30,9 @@ FILTERS = "ABCDE"
 _COPY = 1 << FILTERS.index("E")
 _CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SYMBOLS = b"#$%&*|"
-#: Groups that rows already known as copies are dealt to.
-_SPREAD = 64
+#: Documents whose texts share one state.
+_GROUP = 2_000
+_STATE = ["text_key", "doc_id", "part", "failed", "n"]
 #: Stands for a null id, which counts as larger than all others.
 _NO_ID = (1 << 63) - 1
 _CHANGE = "doc_id long, part string, failed int, n long"
@@ -45,46 +47,53 @@ def failed_filters(text: str) -> int:
             | (100 * capitals > 3 * len(text)) << 2 | (len(data.translate(None, _SYMBOLS)) < len(data)) << 3)
 
 
-def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows without their texts. A row whose text has a smaller id in the same batch is
-    a copy whatever comes later; it needs no state and goes to any group."""
-    for batch in batches:
-        rows = [(hashlib.blake2b(text.encode(), digest_size=16).hexdigest(), failed_filters(text))
-                for text in (t.as_py() or "" for t in batch.column(1))]
-        table = pd.DataFrame(rows, columns=["text_key", "failed"])
-        table["doc_id"] = batch.column(0).fill_null(_NO_ID).to_numpy(zero_copy_only=False)
-        table["part"] = batch.column(2).fill_null("").to_pylist()
-        copy = table["doc_id"] > table.groupby("text_key")["doc_id"].transform("min")
-        table.loc[copy, "failed"] |= _COPY
-        table.loc[copy, "text_key"] = (table.index[copy] % _SPREAD).astype(str)
-        table["copy"] = copy
-        table["failed"] = table["failed"].astype("int32")
-        yield pa.RecordBatch.from_pandas(table[["copy", "text_key", "doc_id", "part", "failed"]], preserve_index=False)
-
-
-def _settle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes to the counts that new documents of one text bring."""
-    if key[0]:
-        for rows in batches:
-            yield rows[["doc_id", "part", "failed"]].assign(n=1)
-        return
-    first, parts, failed = state.get if state.exists else (None, "{}", 0)
-    parts, changes = json.loads(parts), []
+def _judged(groups: int):
+    """Rows without their texts, dealt to groups of texts.
+
+    A row whose text has a smaller id in the same batch is a copy whatever comes
+    later. It needs no state and may go to any group, which spreads a text that
+    fills much of the table.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(hashlib.blake2b(text.encode(), digest_size=16).digest(), failed_filters(text))
+                    for text in (t.as_py() or "" for t in batch.column(1))]
+            table = pd.DataFrame(rows, columns=["text_key", "failed"]).astype({"failed": "int32"})
+            table["doc_id"] = batch.column(0).fill_null(_NO_ID).to_numpy(zero_copy_only=False)
+            table["part"] = batch.column(2).fill_null("").to_pylist()
+            table["copy"] = table["doc_id"] > table.groupby("text_key")["doc_id"].transform("min")
+            home = np.array([int.from_bytes(k[:8], "big") % groups for k in table["text_key"]], np.int64)
+            table["group"] = np.where(table["copy"], np.arange(len(table)) % groups, home)
+            yield pa.RecordBatch.from_pandas(table[["group", "copy", "text_key", "doc_id", "part", "failed"]], preserve_index=False)
+    return run
+
+
+def settle(known: pd.DataFrame, new: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """What ``new`` documents change in the counts, and the documents with the smallest ids so far.
+
+    ``known`` are those with the smallest ids before. Both have text_key, doc_id,
+    part, failed and n.
+    """
+    both = pd.concat([known, new], ignore_index=True)
+    before = np.arange(len(both)) < len(known)
+    first = both["doc_id"] == both.groupby("text_key")["doc_id"].transform("min")
+    beaten, as_copy = both[before & ~first], both["failed"] | _COPY
+    changes = pd.concat([beaten.assign(n=-beaten["n"]), both.assign(failed=both["failed"].where(first, as_copy))[~(before & first)]])
+    return changes[["doc_id", "part", "failed", "n"]], both[first].groupby(_STATE[:-1], as_index=False)["n"].sum()
+
+
+def _keep_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    known = pa.ipc.open_stream(state.get[0]).read_pandas() if state.exists else None
     for rows in batches:
-        failed = int(rows["failed"].iloc[0])
-        least = int(rows["doc_id"].min())
-        if first is None or least < first:
-            for part, n in parts.items():
-                changes += [(first, part, failed, -n), (first, part, failed | _COPY, n)]
-            first, parts = least, {}
-        own = rows["doc_id"] == first
-        for part, n in rows.loc[own, "part"].value_counts().items():
-            parts[part] = parts.get(part, 0) + int(n)
-            changes.append((first, part, failed, int(n)))
-        if not own.all():
-            yield rows.loc[~own, ["doc_id", "part"]].assign(failed=failed | _COPY, n=1)
-    state.update((first, json.dumps(parts), failed))
-    yield pd.DataFrame(changes, columns=["doc_id", "part", "failed", "n"])
+        rows = rows.assign(n=1)
+        copies = rows[rows["copy"]]
+        yield copies[["doc_id", "part"]].assign(failed=copies["failed"] | _COPY, n=1)
+        changes, known = settle(rows[_STATE][:0] if known is None else known, rows.loc[~rows["copy"], _STATE])
+        yield changes
+    table, out = pa.Table.from_pandas(known, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema) as writer:
+        writer.write_table(table)
+    state.update((out.getvalue().to_pybytes(),))
 
 
 def stream_changes(spark: SparkSession, path: str, batches: int = 8) -> DataFrame:
@@ -98,9 +107,10 @@ def stream_changes(spark: SparkSession, path: str, batches: int = 8) -> DataFram
     pattern = f"{path[:-1]}[{path[-1]}]"
     texts = (spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(1, files)).parquet(pattern)
              .select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string")))
-    judged = texts.mapInArrow(_judged, "copy boolean, text_key string, doc_id long, part string, failed int")
-    changes = judged.groupBy("copy", "text_key").applyInPandasWithState(
-        _settle, _CHANGE, "first long, parts string, failed int", "append", GroupStateTimeout.NoTimeout)
+    judged = texts.mapInArrow(_judged(table.count() // _GROUP + 1),
+                              "group long, copy boolean, text_key binary, doc_id long, part string, failed int")
+    changes = judged.groupBy("group").applyInPandasWithState(_keep_state, _CHANGE, "known binary", "append",
+                                                             GroupStateTimeout.NoTimeout)
     out = shared_path(spark, "filter-changes")
     query = (changes.writeStream.format("parquet").outputMode("append").trigger(availableNow=True)
              .option("checkpointLocation", shared_path(spark, "filter-state")).start(out))
