@@ -99,3 +99,12 @@ def latest_rows(df: DataFrame, keys: Sequence[str], n: int | Column, date_col: s
     ranked = df.withColumn(rank_col, F.row_number().over(w))
     limit = F.lit(n) if isinstance(n, int) else n
     return ranked.where(F.col(rank_col) <= limit)
+
+
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` dealt by ``columns`` to more tasks than their size calls for.
+
+    For groups of few rows with long work. Adaptive execution joins small partitions,
+    which would put all groups into one task, but keeps a stated number of them.
+    """
+    return rows.repartition(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)

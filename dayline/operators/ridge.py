@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dayline.functions.parse import null_non_finite
+from dayline.operators.align import spread
 from dayline.operators.medians import checked_exact_median
 
 INTERCEPT = "(intercept)"
@@ -290,4 +291,4 @@ def walk_forward_ridge(stacked: DataFrame, keys: Sequence[str], feats: Sequence[
         res = res.rename(columns={"date": "date_input"})
         return res[[f.name for f in schema.fields]]
 
-    return stacked.groupBy(*group).applyInPandas(run, schema)
+    return spread(stacked, *group).groupBy(*group).applyInPandas(run, schema)

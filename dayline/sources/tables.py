@@ -49,6 +49,19 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return back.select(*df.columns)
 
 
+def newest_run(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete run of the table at ``path``; None if there is none.
+
+    Spark marks a folder once all its files are in place, so a run that was stopped
+    midway has no mark and is passed over.
+    """
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    runs = [s.getPath() for s in fs.listStatus(root)] if fs.exists(root) else []
+    done = [r for r in runs if r.getName().startswith("run-") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(r, "_SUCCESS"))]
+    return max((r.toString() for r in done), default=None)
+
+
 def read_dated_csv(spark: SparkSession, path: str, required: bool = True,
                    schema: str | None = None) -> DataFrame | None:
     """Read a headed CSV with a ``date`` column; None when optional and absent.
