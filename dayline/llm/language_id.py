@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,14 +21,21 @@ from pyspark.sql import functions as F
 from dayline.llm.scratch import stored
 from dayline.llm.texts import counts_by_language, frequent_items, with_text_columns
 
+#: ``re`` counts numerals like the half sign as word characters, and combining marks not.
+_NUMERALS, _MARKS = ("".join(c for c in map(chr, range(0x110000)) if unicodedata.category(c) in kinds)
+                     for kinds in (("Nl", "No"), ("Mn", "Mc", "Me")))
 _LETTERS = re.compile(r"[^\W\d_]+")
+_MARKED = re.compile(rf"(?:[^\W\d_{_NUMERALS}][{_MARKS}]*)+")
+_RARE = re.compile(f"[{_NUMERALS}{_MARKS}]")
 UNDETERMINED = "und"
 _REMEMBERED = 100_000
 
 
 def words_of(text: str) -> list[str]:
-    """The lower-cased runs of letters of a text."""
-    return _LETTERS.findall(text.lower())
+    """The lower-cased runs of letters of a text, with the marks that letters carry."""
+    text = text.lower()
+    pattern = _LETTERS if text.isascii() or not _RARE.search(text) else _MARKED
+    return pattern.findall(text)
 
 
 def _grams(word: str, size: int) -> list[str]:

@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 from dayline.llm.scratch import stored
 
-#: Rounding in distances is far below this; scores themselves are whole numbers.
-_SLACK = 1e-6
+#: Rounding in distances is far below this share of the lengths involved.
+_SLACK = 1e-7
+#: Doubles hold whole numbers exactly up to here, and 64 bits up to there.
+_EXACT, _LIMIT = 2.0 ** 52, 2.0 ** 62
 
 
 @dataclass
@@ -43,13 +45,23 @@ class MetricTree:
     """An M-tree over whole-number vectors, bulk-loaded by splitting around distant centres."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, page_rows: int = 256, fan_out: int = 8) -> None:
+        exact, vectors = vectors, vectors.astype(np.float64)
         squares = np.einsum("ij,ij->i", vectors, vectors)
         self.reach = float(squares.max(initial=0))
         self.order = np.arange(len(ids))
         self.points = np.column_stack([vectors, np.sqrt(self.reach - squares)]).astype(np.float64)
         self.page_rows, self.fan_out = page_rows, fan_out
         self.root = self._page(0, len(ids), None)
-        self.ids, self.vectors = ids[self.order], vectors[self.order].astype(np.float64)
+        self.ids, self.vectors = ids[self.order], vectors[self.order]
+        self.exact = exact[self.order] if self.reach >= _EXACT else None
+
+    def _scores(self, page: Page, query: np.ndarray) -> np.ndarray:
+        """Inner products with the page's vectors, as whole numbers held within 64 bits."""
+        near = self.vectors[page.first:page.last] @ query.astype(np.float64)
+        if self.exact is None and float(query.astype(np.float64) @ query) < _EXACT:
+            return near.astype(np.int64)
+        whole = self.vectors[page.first:page.last].astype(np.int64) if self.exact is None else self.exact[page.first:page.last]
+        return np.where(np.abs(near) < _LIMIT, whole @ query, np.where(near < 0, -_LIMIT, _LIMIT).astype(np.int64))
 
     def _page(self, first: int, last: int, parent: np.ndarray | None) -> Page:
         own = self.points[self.order[first:last]]
@@ -77,24 +89,24 @@ class MetricTree:
         point = np.append(query.astype(np.float64), 0.0)
         length = float(point @ point)
         best: list[tuple[float, int]] = []  # the worst first
-        limit = np.inf
+        limit, slack = np.inf, _SLACK * (1 + np.sqrt(length + self.reach))
         distance = float(np.linalg.norm(point - self.root.centre))
         queue = [(max(0.0, distance - self.root.radius), 0, distance, self.root)]
         count = 1
         while queue:
             least, _, distance, page = heapq.heappop(queue)
-            if least > limit:
+            if least > limit + slack:
                 break
             if page.pages:
                 for inner in page.pages:
-                    if abs(distance - inner.from_parent) - inner.radius > limit:
+                    if abs(distance - inner.from_parent) - inner.radius > limit + slack:
                         continue
                     own = float(np.linalg.norm(point - inner.centre))
-                    if own - inner.radius <= limit:
+                    if own - inner.radius <= limit + slack:
                         heapq.heappush(queue, (max(0.0, own - inner.radius), count, own, inner))
                         count += 1
                 continue
-            scores, ids = self.vectors[page.first:page.last] @ point[:-1], self.ids[page.first:page.last]
+            scores, ids = self._scores(page, query), self.ids[page.first:page.last]
             worth = np.flatnonzero((scores >= best[0][0]) & (ids != but)) if len(best) == k else np.flatnonzero(ids != but)
             if len(worth) > k:
                 worth = worth[np.lexsort((ids[worth], -scores[worth]))[:k]]
@@ -105,7 +117,7 @@ class MetricTree:
                 elif item > best[0]:
                     heapq.heapreplace(best, item)
             if len(best) == k:  # the distance at which the worst score found lies
-                limit = np.sqrt(max(0.0, length + self.reach - 2 * best[0][0])) + _SLACK
+                limit = np.sqrt(max(0.0, length + self.reach - 2 * float(best[0][0]))) + slack
         return [(int(s), -i) for s, i in sorted(best, reverse=True)]
 
 
@@ -121,7 +133,7 @@ def _pack(table: pa.Table) -> pa.Table:
     order = np.argsort(ids, kind="stable")
     data = np.array(table.column("vector").combine_chunks().values, np.int64).reshape(len(ids), -1)
     return pa.table({"part": pa.array([table.column("part")[0].as_py()], pa.int32()),
-                     "ids": [ids[order].tobytes()], "data": [data[order].astype("<i4").tobytes()]})
+                     "ids": [ids[order].tobytes()], "data": [data[order].astype("<i8").tobytes()]})
 
 
 def whole_vectors(embeddings: DataFrame, scale: int = 64) -> DataFrame:
@@ -135,14 +147,14 @@ def whole_vectors(embeddings: DataFrame, scale: int = 64) -> DataFrame:
     usable = embeddings.where(F.col("vec_id").isNotNull() & x.isNotNull() & finite & (F.size(x) > 0))
     size = usable.select(F.mode(F.size(x), deterministic=True)).first()[0] or 0
     return (usable.where(F.size(x) == size).select(F.col("vec_id").cast("long").alias("vec_id"), F.transform(
-        x, lambda v: F.floor(v.cast("double") * scale).cast("int")).alias("vector")).dropDuplicates(["vec_id"]))
+        x, lambda v: F.floor(v.cast("double") * scale)).alias("vector")).dropDuplicates(["vec_id"]))
 
 
 def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = 20_000, block_rows: int = 1_000) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` largest inner products of each query.
 
     ``vectors`` and ``queries`` are as :func:`whole_vectors` returns them. A
-    query's own id is no candidate; equal scores go by smaller id. With fewer
+    query's own id is no candidate; scores beyond 2^62 count as 2^62; equal scores go by smaller id. With fewer
     candidates than ``k`` all are returned. Every block of queries meets every
     shard's tree; a query keeps ``k`` rows of each shard before they are merged.
     """
@@ -158,7 +170,7 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
         for batch in batches:
             for row in range(len(batch)):
                 part, ids, data, query_ids, query_data = (c[row].as_py() for c in batch.columns)
-                vectors, asked = ((np.frombuffer(i, np.int64), np.frombuffer(d, "<i4")) for i, d in ((ids, data), (query_ids, query_data)))
+                vectors, asked = ((np.frombuffer(i, np.int64), np.frombuffer(d, "<i8")) for i, d in ((ids, data), (query_ids, query_data)))
                 if built != part:
                     built, tree = part, MetricTree(vectors[0], vectors[1].reshape(len(vectors[0]), -1).astype(np.int64))
                 found = [(int(q), i, s) for q, v in zip(asked[0], asked[1].reshape(len(asked[0]), -1), strict=True)
