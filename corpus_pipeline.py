@@ -8,7 +8,10 @@ can go on from the last finished stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dayline.llm.language_id import UNDETERMINED, identify_languages
 from dayline.llm.piece_codec import encode_documents
@@ -21,32 +24,60 @@ from dayline.sources.tables import read_table
 
 #: A language must weigh this much among all known ones for a text to stay.
 LEAST_LANGUAGE_SCORE = 0.35
+#: The columns that the stages read.
+READ = ("doc_id", "text", "lang", "source")
+
+
+def _aside(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step`` of ``docs``, with all columns that it does not read kept safe from its own ones."""
+    names = {c: c if c in READ else f"input {c}" for c in docs.columns}
+    done = step(docs.withColumnsRenamed(names))
+    return done.select(*[F.col(f"`{name}`").alias(c) for c, name in names.items()])
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
+    """Documents that the quality rules keep.
+
+    Null and empty texts go, as they have too few words. Repeated rows are judged
+    alike. All columns stay as they are, and an empty table stays empty.
+    """
     ship_package(spark)
-    return judge_quality(docs).where("kept").select(docs.columns)
+    return _aside(docs, lambda rows: judge_quality(rows).where("kept"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told from their words."""
+    """Documents whose language can be told from their words.
+
+    Texts that are null or without letters go. Columns stay as they are, also those
+    named like the language or score found. Without any known ``lang`` no text has one,
+    and all go.
+    """
     ship_package(spark)
-    named = identify_languages(docs, docs)
-    return named.where((named.lang_pred != UNDETERMINED) & (named.score >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
+    return _aside(docs, lambda rows: identify_languages(rows, rows).where(known))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
+    """The document with the smallest id of each group of near-duplicates.
+
+    Of rows with equal ids one stays. Texts that are null or empty resemble nothing and
+    stay, as do rows without an id, which cannot be told apart.
+    """
     ship_package(spark)
     first = similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    many = docs.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").select("doc_id")
+    kept = docs.join(first, "doc_id", "left_semi")
+    # only the texts of repeated ids are moved
+    once = kept.join(many, "doc_id", "left_anti")
+    return once.union(kept.join(many, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns).union(
+        docs.where("doc_id IS NULL"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, in an order that mixes the sources."""
+    """All documents, in an order that mixes the sources. Every row and column stays; a
+    null source is a source of its own."""
     ship_package(spark)
-    return mix_sources(docs).select(docs.columns)
+    return _aside(docs, mix_sources)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
