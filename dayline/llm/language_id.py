@@ -12,6 +12,7 @@ import math
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,20 +22,33 @@ from pyspark.sql import functions as F
 from dayline.llm.scratch import stored
 from dayline.llm.texts import counts_by_language, frequent_items, with_text_columns
 
+
+
+def _characters(kinds: tuple[str, ...], end: int = 0x110000) -> str:
+    """The characters below ``end`` of some Unicode categories, as ranges for a pattern."""
+    inside = [unicodedata.category(chr(c)) in kinds for c in range(end)] + [False]
+    edges = [c for c in range(end + 1) if inside[c] != (c > 0 and inside[c - 1])]
+    return "".join(f"{chr(a)}-{chr(b - 1)}" for a, b in zip(edges[::2], edges[1::2], strict=True))
+
+
 #: ``re`` counts numerals like the half sign as word characters, and combining marks not.
-_NUMERALS, _MARKS = ("".join(c for c in map(chr, range(0x110000)) if unicodedata.category(c) in kinds)
-                     for kinds in (("Nl", "No"), ("Mn", "Mc", "Me")))
+_NUMERALS, _MARKS = ("Nl", "No"), ("Mn", "Mc", "Me")
 _LETTERS = re.compile(r"[^\W\d_]+")
-_MARKED = re.compile(rf"(?:[^\W\d_{_NUMERALS}][{_MARKS}]*)+")
-_RARE = re.compile(f"[{_NUMERALS}{_MARKS}]")
+#: Texts with none of these need only the quick pattern; characters of high numbers are slow to tell apart.
+_RARE = re.compile(f"[{_characters(_NUMERALS + _MARKS, 0x10000)}\U00010000-\U0010FFFF]")
 UNDETERMINED = "und"
 _REMEMBERED = 100_000
 
 
+@cache
+def _marked() -> re.Pattern:
+    return re.compile(rf"(?:[^\W\d_{_characters(_NUMERALS)}][{_characters(_MARKS)}]*)+")
+
+
 def words_of(text: str) -> list[str]:
     """The lower-cased runs of letters of a text, with the marks that letters carry."""
     text = text.lower()
-    pattern = _LETTERS if text.isascii() or not _RARE.search(text) else _MARKED
+    pattern = _LETTERS if text.isascii() or not _RARE.search(text) else _marked()
     return pattern.findall(text)
 
 
