@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dayline.functions.events import TIME_COLUMNS, first_non_null, is_arrival, is_departure
 from dayline.functions.parse import parse_event_time
+from dayline.operators.align import calendar_spine
 
 CALL = ["vessel_id", "terminal"]
 
@@ -40,3 +41,28 @@ def port_calls(events: DataFrame) -> DataFrame:
                   .groupBy(*CALL, "e.call").agg(F.min("e.arrived").alias("arrived"), F.max("e.departed").alias("departed")))
     return (calls.where("arrived IS NOT NULL AND departed IS NOT NULL")
                  .select(*CALL, "arrived", "departed", _hours_between("arrived", "departed").alias("hours")))
+
+
+def port_load(calls: DataFrame) -> DataFrame:
+    """``(terminal, date, vessels, peak, vessel_hours)`` for every day from a terminal's first arrival to its last departure.
+
+    ``peak`` is the largest number of vessels in port at one moment; one that
+    leaves as another arrives does not overlap with it. Days without a vessel hold 0.
+    """
+    day = ["terminal", "date"]
+    last = F.to_date(F.col("departed") - F.expr("INTERVAL 1 SECOND"))  # a departure at midnight ends the day before
+    midnight = F.col("date").cast("timestamp_ntz")
+    stays = (calls.withColumn("date", F.explode(F.sequence(F.to_date("arrived"), last)))
+                  .select(*day, "vessel_id", F.greatest("arrived", midnight).alias("start"),
+                          F.least("departed", midnight + F.expr("INTERVAL 1 DAY")).alias("end"))
+                  .withColumn("hours", _hours_between("start", "end")))
+    totals = stays.groupBy(*day).agg(F.count_distinct("vessel_id").alias("vessels"), F.sum("hours").alias("vessel_hours"))
+    changes = F.explode(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
+                                F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))).alias("e")
+    so_far = Window.partitionBy(*day).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    peaks = (stays.select(*day, changes).groupBy(*day, "e.at").agg(F.sum("e.change").alias("change"))
+                  .withColumn("present", F.sum("change").over(so_far)).groupBy(*day).agg(F.max("present").alias("peak")))
+    ends = calls.select("terminal", F.explode(F.array(F.to_date("arrived"), F.to_date("departed"))).alias("date"))
+    return (calendar_spine(ends, ["terminal"]).join(totals, day, "left").join(peaks, day, "left")
+            .select(*day, *[F.coalesce(c, F.lit(0)).cast(kind).alias(c)
+                            for c, kind in (("vessels", "bigint"), ("peak", "bigint"), ("vessel_hours", "double"))]))

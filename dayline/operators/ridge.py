@@ -130,6 +130,19 @@ def merge_partials(parts: pd.DataFrame, p: int) -> tuple[int, np.ndarray, float,
     return n, mx, my, m2, mxy
 
 
+def merged_partials(parts: DataFrame, group: Sequence[str], p: int, ways: int = 1000) -> DataFrame:
+    """The same moments in at most ``ways`` records per group, each merged by a task of its own."""
+    schema = parts.schema
+
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        n, mx, my, m2, mxy = merge_partials(pdf, p)
+        row = (*[pdf[k].iloc[0] for k in group], n, mx.tolist(), my, m2.ravel().tolist(), mxy.tolist())
+        return pd.DataFrame([row], columns=schema.names)
+
+    spread = F.pmod(F.xxhash64("mean_x", "mean_y", "n"), F.lit(ways))
+    return parts.withColumn("_way", spread).groupBy(*group, "_way").applyInPandas(merge, schema)
+
+
 def fit_ridge(features: DataFrame, keys: Sequence[str], feats: Sequence[str], horizons: Sequence[int],
               alpha: float = 1.0, pooled: bool = False) -> DataFrame:
     """Fit one ridge model per (*keys, horizon); returns the wide model table.
@@ -143,6 +156,8 @@ def fit_ridge(features: DataFrame, keys: Sequence[str], feats: Sequence[str], ho
     med = group_medians(stacked, group, feats, pooled=pooled)
     parts = gram_partials(impute(stacked, med, group, feats), group, feats)
     p = len(feats)
+    if pooled:
+        parts = merged_partials(parts, group, p)
     schema = T.StructType(
         [stacked.schema[k] for k in group]
         + [T.StructField("n_train", T.LongType()), T.StructField("intercept", T.DoubleType())]

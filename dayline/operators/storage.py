@@ -118,13 +118,34 @@ def country_levels(records: DataFrame, profile: DataFrame) -> DataFrame:
         null_non_finite(parse_number(r["workingGasVolume"])).alias("volume"), "fetched_at", "page_id", "place")
     newest = F.max_by(F.struct("country", "gas", "volume"), F.struct("fetched_at", "page_id", "place")).alias("r")
     daily = rows.where("date IS NOT NULL AND gas IS NOT NULL AND volume > 0").groupBy("facility", "date").agg(newest)
-    # each record counts for its country and for the whole; a null country stays apart from the whole
-    areas = F.explode(F.array(F.col("r.country"), F.lit("EU"))).alias("country")
+    # each record counts for its country and for the whole; one whose country is the whole counts once
+    areas = F.explode(F.array_distinct(F.array(F.col("r.country"), F.lit("EU")))).alias("country")
     return (daily.select(areas, "date", "r.gas", "r.volume").groupBy("country", "date")
             .agg(F.sum("gas").alias("gas_in_storage"), F.sum("volume").alias("working_gas_volume"),
                  (100 * F.sum("gas") / F.sum("volume")).alias("level_pct"), F.count(F.lit(1)).alias("n_facilities")))
 
 
+def seasonal_norm(levels: DataFrame, years: int = 5) -> DataFrame:
+    """Each country's level next to the same calendar day of up to ``years`` earlier years.
+
+    ``(country, date, level_pct, n_years, norm_pct, low_pct, high_pct, surplus_pct)``.
+    29 February is compared with 28 February where a year lacks it. An earlier
+    day without a level is not replaced by a neighbour. A null country is
+    compared with itself.
+    """
+    now = levels.select("country", "date", "level_pct")
+    back = F.explode(F.sequence(F.lit(1), F.lit(years))).alias("back")
+    asked = now.select("country", "date", back).withColumn("day", F.add_months("date", -12 * F.col("back")))
+    before = now.select(F.col("country").alias("_country"), F.col("date").alias("day"), F.col("level_pct").alias("was"))
+    past = (asked.join(before, asked["country"].eqNullSafe(before["_country"]) & (asked["day"] == before["day"]))
+                 .select("country", "date", "was", F.lit(None).cast("double").alias("level_pct")))
+    rows = past.unionByName(now.withColumn("was", F.lit(None).cast("double")))
+    return (rows.groupBy("country", "date")
+                .agg(F.max("level_pct").alias("level_pct"), F.count("was").alias("n_years"), F.avg("was").alias("norm_pct"),
+                     F.min("was").alias("low_pct"), F.max("was").alias("high_pct"))
+                .withColumn("surplus_pct", F.round(F.col("level_pct") - F.col("norm_pct"), 4)))
+
+
 def level_rows(records: DataFrame, profile: DataFrame) -> DataFrame:
     """``(facility, date, level_pct)`` per record; bad day or level dropped.
 

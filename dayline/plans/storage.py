@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dayline.operators.align import daily_grid, forward_fill
 from dayline.operators.storage import (NoStorageRecords, check_profile, country_levels, facility_profile, latest_pages, level_rows,
-                                       page_records, record_fields, used_fields)
+                                       page_records, record_fields, seasonal_norm, used_fields)
 from dayline.plans.sqlparts import iso_day, number
 from dayline.session import table_path
 from dayline.sources.tables import read_table, write_table
@@ -51,6 +51,11 @@ def storage_country_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(out, table_path(spark, tables_dir, "storage_country_daily"))
 
 
+def storage_seasonal_norm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surplus or deficit of each country's fill level against the five years before."""
+    return seasonal_norm(storage_country_daily(spark, tables_dir))
+
+
 def storage_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per API record of the kept pages, fields as raw text."""
     return record_fields(storage_records(_pages(spark, tables_dir)))
@@ -161,10 +166,23 @@ daily AS (
   QUALIFY row_number() OVER (PARTITION BY facility, date ORDER BY fetched_at DESC, page_id DESC, place DESC) = 1)
 SELECT country, date, sum(gas) AS gas_in_storage, sum(volume) AS working_gas_volume,
        100 * sum(gas) / sum(volume) AS level_pct, count(*) AS n_facilities
-FROM (SELECT country, date, gas, volume FROM daily UNION ALL SELECT 'EU', date, gas, volume FROM daily)
+FROM (SELECT country, date, gas, volume FROM daily WHERE country IS DISTINCT FROM 'EU'
+      UNION ALL SELECT 'EU', date, gas, volume FROM daily)
 GROUP BY country, date
 """
 
+STORAGE_SEASONAL_NORM_SQL = f"""
+WITH lv AS ({STORAGE_COUNTRY_DAILY_SQL}),
+past AS (
+  SELECT n.country, n.date, p.level_pct AS was
+  FROM (SELECT country, date, unnest([1, 2, 3, 4, 5]) AS back FROM lv) n
+  JOIN lv p ON p.country IS NOT DISTINCT FROM n.country AND p.date = CAST(n.date - to_years(CAST(n.back AS INTEGER)) AS DATE))
+SELECT lv.country, lv.date, any_value(level_pct) AS level_pct, count(was) AS n_years, avg(was) AS norm_pct,
+       min(was) AS low_pct, max(was) AS high_pct, round(any_value(level_pct) - avg(was), 4) AS surplus_pct
+FROM lv LEFT JOIN past ON past.country IS NOT DISTINCT FROM lv.country AND past.date = lv.date
+GROUP BY lv.country, lv.date
+"""
+
 STORAGE_LEVEL_DENSE_SQL = f"""
 WITH lv AS ({STORAGE_LEVEL_DAILY_SQL}),
 spine AS (

@@ -17,32 +17,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayline.functions.events import CSV_ID_COLUMNS, CSV_TIME_COLUMNS
-from dayline.sources.event_files import EventFileError
+
+
+class EventFileError(ValueError):
+    """No file matches, or a file has no event-time column."""
+
 
 SOURCE_COLUMNS = ("event_type", "terminal", "destination", *CSV_ID_COLUMNS)
 #: Vessel columns differ by case alone, so they are told apart by their place in the order of preference.
 ID_NAMES = {c: f"vessel_{i}" for i, c in enumerate(CSV_ID_COLUMNS)}
 TEXT_NAMES = ("time_text", *[ID_NAMES.get(c, c) for c in SOURCE_COLUMNS])
-#: ``ids`` names the vessel columns of a file's header; it is set on one row per file, which has no event.
+#: ``ids`` names the vessel columns of a file's header; it is set on one row per file, which holds the
+#: header's names instead of an event.
 SCHEMA = ", ".join(f"{name} string" for name in TEXT_NAMES) + ", ids array<string>"
 BATCH_ROWS = 20_000
 
 
-def file_rows(name: str, content: str) -> Iterator[tuple]:
-    """The header row and then the events of one file, as tuples in the order of ``SCHEMA``."""
+def file_rows(name: str, content: str, time_col: str = "timestamp", event_col: str = "event_type") -> Iterator[tuple]:
+    """The header row and then the events of one file, as tuples in the order of ``SCHEMA``.
+
+    ``time_col`` is the column preferred for event times, ``event_col`` the one that holds labels.
+    """
     csv.field_size_limit(sys.maxsize)
-    lines = (line for line in csv.reader(io.StringIO(content or "", newline="")) if line)
+    lines = (line for line in csv.reader(io.StringIO((content or "").removeprefix("\ufeff"), newline="")) if line)
     header = next(lines, [])
-    time = next((c for c in CSV_TIME_COLUMNS if c in header), None)
+    time = next((c for c in (time_col, *CSV_TIME_COLUMNS) if c in header), None)
     if time is None:
         raise EventFileError(f"{name}: no event-time column in header {header}")
-    places = [header.index(c) if c in header else None for c in (time, *SOURCE_COLUMNS)]
-    yield (*[None] * len(places), [c for c in CSV_ID_COLUMNS if c in header])
+    places = [header.index(c) if c in header else None for c in (time, event_col, *SOURCE_COLUMNS[1:])]
+    yield (*[header[i] if i is not None else None for i in places], [c for c in CSV_ID_COLUMNS if c in header])
     for line in lines:
         yield (*[(line[i] or None) if i is not None and i < len(line) else None for i in places], None)
 
 
-def read_event_contents(files: DataFrame) -> DataFrame:
+def read_event_contents(files: DataFrame, time_col: str = "timestamp", event_col: str = "event_type") -> DataFrame:
     """All rows of the files (``file_name``, ``content``), header rows included.
 
     A file whose header has no event-time column is an error.
@@ -51,7 +59,7 @@ def read_event_contents(files: DataFrame) -> DataFrame:
         rows = []
         for batch in batches:
             for name, content in zip(batch["file_name"], batch["content"]):
-                for row in file_rows(name, content):
+                for row in file_rows(name, content, time_col, event_col):
                     rows.append(row)
                     if len(rows) == BATCH_ROWS:
                         yield pd.DataFrame(rows, columns=[*TEXT_NAMES, "ids"], dtype=object)

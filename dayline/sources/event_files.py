@@ -1,108 +1,53 @@
 """Raw vessel-event CSV files whose headers differ from file to file.
 
-A CSV glob read in one scan binds columns by position, so files headed
-``ts,ev`` and ``ev,ts`` would be mixed up. Files are therefore grouped by
-their header line and each group is scanned once with its own header. Column
-roles are resolved on the raw, case-sensitive headers before the union
-(Spark's by-name union is case-insensitive and would merge ``mmsi`` with
-``MMSI``):
+All files are read in one scan, each whole, and every one is parsed under its own
+header by the task that read it. The columns are then resolved by name:
 
-* event time: per file, the first of ``time_col``, time, datetime, ts,
+* event time: per file, the first of ``time_col``, timestamp, time, datetime, ts,
   Timestamp, DateTime present in its header; a file with none is an error;
 * event label: ``event_col`` when some file has it (rows of other files
   belong to neither class), else every row counts as a departure;
 * vessel id: the first of vessel_id, mmsi, MMSI, imo, IMO present in any
   header; rows of files lacking that exact column have no vessel.
-
-Headers are read with one small read per file (the first line only).
 """
 
 from __future__ import annotations
 
-import csv
-from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from dayline.functions.events import CSV_ID_COLUMNS, CSV_TIME_COLUMNS
 from dayline.operators.rollup import daily_event_counts
-
-
-class EventFileError(ValueError):
-    """No file matches, or a file has no event-time column."""
-
-
-@dataclass(frozen=True)
-class EventScan:
-    events: DataFrame           # source_file, _time, [_event], [_vessel]
-    event_col: str | None
-    id_col: str | None
-
-
-def list_files(spark: SparkSession, pattern: str) -> list[str]:
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    statuses = fs.globStatus(path) or []
-    return sorted(str(s.getPath()) for s in statuses if s.isFile())
-
-
-def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    stream = p.getFileSystem(spark._jsc.hadoopConfiguration()).open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine() or ""
-    finally:
-        stream.close()
-    return tuple(c.strip() for c in next(csv.reader([line.lstrip("\ufeff")]), []))
+from dayline.session import output_root, ship_package
+from dayline.sources.event_contents import EventFileError, read_event_contents, vessel_column
+from dayline.sources.tables import write_table
 
 
 def scan_event_files(spark: SparkSession, pattern: str, time_col: str = "timestamp",
-                     event_col: str = "event_type", parallelism: int = 16) -> EventScan:
-    """Scan every CSV matching ``pattern`` under its own header; see the module doc."""
-    files = list_files(spark, pattern)
-    if not files:
+                     event_col: str = "event_type") -> DataFrame:
+    """Rows of every CSV file matching ``pattern``, header rows included; see ``event_contents``.
+
+    Quoted fields may hold commas, doubled quotes and line breaks, so a file is
+    never split: it has to fit into a task, and text of 2 GB is Spark's limit.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path):
         raise EventFileError(f"no input file matches {pattern}")
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        headers = dict(zip(files, pool.map(lambda f: read_header(spark, f), files)))
-    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for f, h in headers.items():
-        groups[h].append(f)
-    all_cols = {c for h in groups for c in h}
-    has_event = event_col in all_cols
-    id_col = next((c for c in CSV_ID_COLUMNS if c in all_cols), None)
-    time_cands = [time_col, *[c for c in CSV_TIME_COLUMNS if c != time_col]]
-    parts = []
-    for header, paths in groups.items():
-        tcol = next((c for c in time_cands if c in header), None)
-        if tcol is None:
-            raise EventFileError(f"{paths[0]}: no event-time column in header {header}")
-        schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
-        df = spark.read.option("header", True).schema(schema).csv(paths)
-        pos = {c: f"_c{i}" for i, c in enumerate(header)}
-        cols = [F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"),
-                F.col(pos[tcol]).alias("_time")]
-        if has_event:
-            cols.append((F.col(pos[event_col]) if event_col in pos else F.lit(None).cast("string")).alias("_event"))
-        if id_col:
-            cols.append((F.col(pos[id_col]) if id_col in pos else F.lit(None).cast("string")).alias("_vessel"))
-        parts.append(df.select(*cols))
-    events = parts[0]
-    for p in parts[1:]:
-        events = events.unionByName(p)
-    return EventScan(events, event_col if has_event else None, id_col)
+    ship_package(spark)
+    files = spark.read.text(pattern, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"),
+                                                            F.col("value").alias("content"))
+    return read_event_contents(files, time_col, event_col)
 
 
 def daily_event_counts_from_files(spark: SparkSession, pattern: str, time_col: str = "timestamp",
                                   event_col: str = "event_type", keys: Sequence[str] = ()) -> DataFrame:
-    """Daily ``departures[, arrivals][, unique_vessels]`` over raw event CSV files."""
-    scan = scan_event_files(spark, pattern, time_col, event_col)
-    return daily_event_counts(scan.events, keys=keys, id_col="_vessel" if scan.id_col else None,
-                              event_col="_event" if scan.event_col else None, time_columns=["_time"])
+    """Daily ``departures[, arrivals][, unique_vessels]`` over raw event CSV files.
+
+    ``keys`` may name terminal or destination. The parsed rows are written once,
+    under the session's output root.
+    """
+    rows = write_table(scan_event_files(spark, pattern, time_col, event_col), f"{output_root(spark)}/event_file_rows")
+    labelled = not rows.where("ids IS NOT NULL AND event_type IS NOT NULL").isEmpty()
+    return daily_event_counts(rows.where("ids IS NULL"), keys=keys, id_col=vessel_column(rows),
+                              event_col="event_type" if labelled else None, time_columns=["time_text"])

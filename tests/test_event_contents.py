@@ -11,7 +11,7 @@ import pytest
 from dayline.plans.events import event_files_by_terminal, terminals_named, vessel_event_rollup_files
 from dayline.plans.sqlparts import event_time
 from dayline.sources.event_contents import file_rows
-from dayline.sources.event_files import EventFileError
+from dayline.sources.event_files import EventFileError, daily_event_counts_from_files
 
 
 def test_quoted_fields_blank_lines_and_short_rows():
@@ -69,3 +69,15 @@ def test_counts_equal_a_plain_count(spark, data_root, folder):
     assert {r["date"]: (r["departures"], r["arrivals"], r["unique_vessels"]) for r in got} == plain(total)
     got = event_files_by_terminal(spark, tables).collect()
     assert {(r["terminal"], r["date"]): (r["departures"], r["arrivals"], r["unique_vessels"]) for r in got} == plain(by_terminal)
+
+
+def test_files_are_read_with_quotes_and_line_breaks(spark, tmp_path):
+    # event files made up for the test
+    (tmp_path / "a.csv").write_text('timestamp,event_type,destination,MMSI\r\n2024-01-01 10:00,Departure,"A ""x"", B",7\r\n', newline="")
+    (tmp_path / "b.csv").write_text('\ufeffseen,"kind",destination\n2024-01-01 11:00,ARR,"two\nlines"\n2024-01-02 11:00,DEP,\n')
+    one = daily_event_counts_from_files(spark, str(tmp_path / "a.csv")).collect()
+    assert [tuple(r)[1:] for r in one] == [(1, 0, 1)]
+    other = daily_event_counts_from_files(spark, str(tmp_path / "b.csv"), "seen", "kind", ["destination"])
+    assert {(r["destination"], r["departures"], r["arrivals"]) for r in other.collect()} == {("two\nlines", 0, 1), (None, 1, 0)}
+    with pytest.raises(EventFileError):
+        daily_event_counts_from_files(spark, str(tmp_path / "none*.csv"))
