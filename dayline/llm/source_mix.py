@@ -5,17 +5,16 @@ receive a fixed share of all slots, one block of documents per slot. Block k of
 a source with share w may not run before slot floor(k / w) and must have run by
 slot ceil((k + 1) / w). Always taking the released block with the earliest
 deadline meets every deadline, so no source is ever a whole block ahead of its
-share or behind it. The slots are dealt in cycles. A cycle's whole-number quotas
-are what the exact shares of all slots so far leave to be had, so that rounding
-errors do not add up. Cycles with equal quotas share one schedule, which joins
-apply to all blocks.
+share or behind it. Weights are whole parts, so all sources stand at their exact
+shares after as many slots as there are parts, and the schedule starts again.
+One period's schedule therefore serves tables of any size.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -24,62 +23,53 @@ from pyspark.sql import functions as F
 from dayline.llm.scratch import stored
 
 
-def cycle_quotas(weights: Sequence[float], blocks: Sequence[int], slots: int) -> Iterator[list[int]]:
-    """Each cycle's blocks by source, ``slots`` in all, until every source has had its ``blocks``.
+def whole_parts(weights: Sequence[float], most: int = 100_000) -> list[int]:
+    """The weights as whole numbers in the same ratio.
 
-    After each cycle a source has had its exact share of all slots, rounded up or
-    down. Those whose next block is due first are rounded up. A source that is
-    used up drops out after the cycle, and the others' shares count from there.
+    Weights that would need more than ``most`` parts in all are rounded to about
+    that many, each at least 1.
     """
-    exact = [Fraction(w) for w in weights]
+    exact = [Fraction(str(float(w))) for w in weights]
     unit = math.lcm(*(w.denominator for w in exact))
     parts = [int(w * unit) for w in exact]
-    had = [0] * len(parts)
-    while live := [i for i, n in enumerate(blocks) if had[i] < n]:
-        total, start, dealt = sum(parts[i] for i in live), list(had), 0
-        while all(had[i] < blocks[i] for i in live):
-            dealt += slots
-            now = list(had)
-            for i in live:
-                now[i] = max(had[i], start[i] + dealt * parts[i] // total)
-            begun = [i for i in live if (now[i] - start[i]) * total < dealt * parts[i]]
-            begun.sort(key=lambda i: (Fraction(now[i] - start[i] + 1, parts[i]), i))
-            for i in begun[:dealt - sum(now) + sum(start)]:
-                now[i] += 1
-            yield [n - h for n, h in zip(now, had, strict=True)]
-            had = now
+    shared, total = math.gcd(*parts), sum(parts)
+    if total // shared <= most:
+        return [p // shared for p in parts]
+    return [max(1, round(Fraction(p * most, total))) for p in parts]
 
 
-def schedule(quota: list[int]) -> list[tuple[int, int, int]]:
-    """One cycle: (source, its block within the cycle, slot), earliest deadline first."""
-    slots = sum(quota)
+def schedule(parts: list[int]) -> list[tuple[int, int, int]]:
+    """One period: (source, its block within the period, slot), earliest deadline first."""
+    slots = sum(parts)
     released: dict[int, list[tuple[int, int]]] = {}
-    released[0] = [(source, 0) for source, q in enumerate(quota) if q]
+    released[0] = [(source, 0) for source in range(len(parts))]
     ready: list[tuple[int, int, int]] = []
     plan = []
     for slot in range(slots):
         for source, block in released.pop(slot, ()):
-            heapq.heappush(ready, (-(-(block + 1) * slots // quota[source]), source, block))
+            heapq.heappush(ready, (-(-(block + 1) * slots // parts[source]), source, block))
         _, source, block = heapq.heappop(ready)
         plan.append((source, block, slot))
-        if block + 1 < quota[source]:
-            release = max(slot + 1, (block + 1) * slots // quota[source])
+        if block + 1 < parts[source]:
+            release = max(slot + 1, (block + 1) * slots // parts[source])
             released.setdefault(release, []).append((source, block + 1))
     return plan
 
 
 def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None = None, block_rows: int = 32,
-                flatten: float = 0.5, cycle_slots: int = 1000) -> DataFrame:
+                flatten: float = 0.5, most_parts: int = 100_000) -> DataFrame:
     """``documents`` in mixed order, with ``slot`` (which block) and ``place`` (row in it, from 0).
 
     ``weights`` gives target weights by ``source``; a source that it lacks takes
     the smallest weight given. Without ``weights`` a source weighs its number of
     rows to the power ``flatten``, which favours small sources. A null source is
-    one of its own. Every row stays, repeated ones too. The mixture holds to
-    less than two blocks of ``block_rows`` rows per source, however many rows
-    there are, until a source is used up: one for the place within a cycle, one
-    for the cycle's rounding. The others then go on in their proportions. Within a source the order is
-    by a hash of ``doc_id``. Columns named slot or place are replaced.
+    one of its own. Every row stays, repeated ones too. However many rows there
+    are, each source holds to its weight by less than one block of ``block_rows``
+    rows until a source is used up. The others then go on in their order, and the
+    slots of the one used up stay empty. Weights whose ratio needs more than
+    ``most_parts`` whole parts are rounded to that many, and the mixture holds to
+    the rounded ones. Within a source the order is by a hash of ``doc_id``.
+    Columns named slot or place are replaced.
     """
     spark = documents.sparkSession
     rows = documents.drop("slot", "place")
@@ -88,28 +78,22 @@ def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None
         return rows.withColumns({"slot": F.lit(0).cast("long"), "place": F.lit(0)})
     least = min((w for w in (weights or {}).values() if w > 0), default=1.0)
     shares = [max(weights.get(c.source, least), least * 1e-6) if weights else c.n ** flatten for c in counts]
-    sources = spark.createDataFrame([(c.source, i) for i, c in enumerate(counts)], "__name string, __group int")
-    kinds: dict[tuple[int, ...], int] = {}
-    cycles, had = [], [0] * len(counts)
-    for cycle, quota in enumerate(cycle_quotas(shares, [-(-c.n // block_rows) for c in counts], cycle_slots)):
-        kind = kinds.setdefault(tuple(quota), len(kinds))
-        cycles += [(kind, i, had[i], cycle * cycle_slots) for i, q in enumerate(quota) if q]
-        had = [h + q for h, q in zip(had, quota, strict=True)]
-    plan = spark.createDataFrame([(kind, *turn) for quota, kind in kinds.items() for turn in schedule(quota)],
-                                 "__kind int, __group int, __turn int, __at int")
-    slots = (spark.createDataFrame(cycles, "__kind int, __group int, __first long, __start long").join(F.broadcast(plan), ["__kind", "__group"])
-             .select("__group", F.expr("__first + __turn").alias("__block"), F.expr("__start + __at").alias("__slot")))
+    parts = whole_parts(shares, most_parts)
+    sources = spark.createDataFrame([(c.source, i, parts[i]) for i, c in enumerate(counts)], "__name string, __group int, __parts int")
+    plan = spark.createDataFrame(schedule(parts), "__group int, __turn int, __at int")
 
     # number the rows of a source within small buckets first, then add the rows of the buckets before
     buckets = sum(c.n for c in counts) // 2000 + 1
     dealt = (rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("__name")))
              .withColumn("__hash", F.xxhash64("doc_id")).withColumn("__bucket", F.pmod("__hash", F.lit(buckets))))
     before = Window.partitionBy("__group").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (dealt.groupBy("__group", "__bucket").agg(F.count("*").alias("__n"))
+    offsets = (dealt.groupBy("__group", "__parts", "__bucket").agg(F.count("*").alias("__n"))
                .withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0))))
-    # a source's slots ascend with its blocks
-    spans = stored(offsets.withColumn("__block", F.explode(F.expr(f"sequence(__before div {block_rows}, (__before + __n - 1) div {block_rows})")))
-                   .join(slots, ["__group", "__block"])
+    # a source's slots ascend with its blocks; the plan has one row for each part
+    blocks = offsets.withColumn("__block", F.explode(F.expr(f"sequence(__before div {block_rows}, (__before + __n - 1) div {block_rows})")))
+    spans = stored(blocks.withColumn("__turn", F.expr("cast(__block % __parts as int)"))
+                   .join(F.broadcast(plan), ["__group", "__turn"])
+                   .withColumn("__slot", F.expr(f"(__block div __parts) * {sum(parts)}L + __at"))
                    .groupBy("__group", "__bucket", "__before").agg(F.array_sort(F.collect_list("__slot")).alias("__slots")), "offsets")
     within = Window.partitionBy("__group", "__bucket").orderBy("__hash", "doc_id")
     numbered = (dealt.withColumn("__row", F.row_number().over(within)).join(spans, ["__group", "__bucket"])

@@ -1,7 +1,6 @@
 import base64
 import gzip
 import hashlib
-import itertools
 import random
 import zlib
 from collections import Counter
@@ -11,32 +10,36 @@ import pytest
 
 import corpus_pipeline
 from dayline.llm.metric_tree import nearest_by_product, whole_vectors
-from dayline.llm.source_mix import cycle_quotas, mix_sources, schedule
+from dayline.llm.source_mix import mix_sources, schedule, whole_parts
 from dayline.llm.warc import archive_pages, archived_records, normalise_archives, read_records, records, split_members, warc_record
 
 
-@pytest.mark.parametrize("weights", [[1], [1, 1], [5, 3, 2], [0.9, 0.05, 0.05], [1] * 7 + [40], [1e-9, 1]])
-def test_schedule_stays_near_the_exact_weights(weights):
-    had, slots = Counter(), 0
-    for quota in itertools.islice(cycle_quotas(weights, [10**12] * len(weights), 100), 300):
-        assert sum(quota) == 100 and min(quota) >= 0
-        before = Counter(had)
-        for source, block, slot in schedule(quota):
-            assert block == had[source] - before[source]
-            had[source] += 1
-            slots += 1
-            assert all(abs(had[s] - before[s] - q * (slot + 1) / 100) < 1 for s, q in enumerate(quota))
-            assert all(abs(had[s] - w / sum(weights) * slots) < 2 for s, w in enumerate(weights))
-        assert all(abs(had[s] - w / sum(weights) * slots) < 1 for s, w in enumerate(weights))
+@pytest.mark.parametrize("weights", [[1], [2, 1], [1, 1], [5, 3, 2], [0.9, 0.05, 0.05], [1] * 7 + [40], [1e-9, 1], [31, 17, 11, 5, 3],
+                                     [random.Random(4).randint(1, 900) for _ in range(40)]])
+def test_schedule_stays_within_a_block_of_the_exact_weights(weights):
+    parts = whole_parts(weights)
+    plan = schedule(parts)
+    assert [slot for *_, slot in plan] == list(range(sum(parts)))
+    had, share = np.zeros(len(weights)), np.array(weights) / sum(weights)
+    for n in range(30_000):
+        source, block, _ = plan[n % len(plan)]
+        assert block == had[source] % parts[source]
+        had[source] += 1
+        assert np.abs(had - share * (n + 1)).max() < 1
+
+
+def test_weights_become_whole_parts():
+    assert whole_parts([2, 1]) == [2, 1] and whole_parts([0.1, 0.25]) == [2, 5] and whole_parts([300]) == [1]
+    assert whole_parts([1e-9, 1], 1000) == [1, 1000] and sum(whole_parts([2 ** 0.5, 3 ** 0.5], 1000)) == 1000
 
 
 def test_mixture_does_not_drift(documents):
     docs = documents([""] * 900, source=["a"] * 600 + ["b"] * 299 + ["rare"])
-    rows = mix_sources(docs, {"a": 2, "b": 1, "rare": 0.001}, block_rows=1, cycle_slots=10).collect()
+    rows = mix_sources(docs, {"a": 2, "b": 1, "rare": 0.001}, block_rows=1).collect()
     had = Counter()
     for n, row in enumerate(rows[:880], 1):
         had[row.source] += 1
-        assert abs(had["a"] - n * 2 / 3.001) < 2 and abs(had["b"] - n / 3.001) < 2
+        assert abs(had["a"] - n * 2 / 3.001) < 1 and abs(had["b"] - n / 3.001) < 1
 
 
 def test_mix_keeps_every_row(documents):
