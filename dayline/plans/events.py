@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dayline.functions.events import ID_COLUMNS, carried_column
 from dayline.operators.align import calendar_spine
+from dayline.operators.identities import vessel_groups
 from dayline.operators.port_calls import port_calls
 from dayline.operators.rollup import (approx_daily_vessels, clean_events, daily_event_counts,
                                       file_headers, label_profile)
@@ -258,3 +259,9 @@ def event_files_by_terminal(spark: SparkSession, tables_dir: str) -> DataFrame:
     inferred = events.where(unknown).join(named, "destination", "left").withColumn("terminal", F.col("named"))
     rows = events.where(~unknown).unionByName(inferred.drop("named"))
     return write_table(_file_counts(rows, id_col, ["terminal"]), table_path(spark, tables_dir, "event_files_by_terminal"))
+
+
+def vessel_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which ids of different feeds name the same vessel."""
+    steps = table_path(spark, tables_dir, "vessel_identity_steps")
+    return vessel_groups(_events(spark, tables_dir), lambda table: write_table(table, steps))
