@@ -21,6 +21,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def run_folder(path: str) -> str:
+    """A new folder under ``path`` for one run; the last one by name is the newest."""
+    return f"{path}/run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%fZ}-{uuid.uuid4().hex[:8]}"
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 fmt: str = "parquet", read_back: bool = True) -> DataFrame | None:
     """Write ``df`` as the newest run of the table at ``path`` and return it, read back.
@@ -30,7 +35,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     ``fmt='csv'`` writes a headed CSV folder (for report readers that want CSV);
     parquet is the default because it keeps types and supports pushdown.
     """
-    path = f"{path}/run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%fZ}-{uuid.uuid4().hex[:8]}"
+    path = run_folder(path)
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -49,6 +54,12 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return back.select(*df.columns)
 
 
+def complete_run(spark: SparkSession, run: str) -> None:
+    """Mark a run of several writes as complete, as Spark marks a single one."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(run, "_SUCCESS")
+    mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark).close()
+
+
 def newest_run(spark: SparkSession, path: str) -> str | None:
     """The folder of the newest complete run of the table at ``path``; None if there is none.
 
