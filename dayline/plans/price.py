@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayline.operators.features import Covariate, FeatureSpec, build_features, check_covariates
-from dayline.plans.grids import FUEL_MIX_DAILY_SQL, WEATHER_INDEX_DAILY_SQL, fuel_mix_daily, weather_index_daily
+from dayline.operators.generation import fuel_mix
+from dayline.operators.weather import weather_indices
+from dayline.plans.grids import FUEL_MIX_DAILY_SQL, WEATHER_INDEX_DAILY_SQL
 from dayline.plans.series import PRICE_SERIES_DAILY_SQL, price_series_daily
-from dayline.plans.storage import STORAGE_LEVEL_DAILY_SQL, storage_level_daily
+from dayline.plans.storage import STORAGE_LEVEL_DAILY_SQL, facility_level
 from dayline.session import table_path
-from dayline.sources.tables import write_table
+from dayline.sources.tables import read_table, write_table
 
 KEYS = ["series_id"]
 HORIZONS = (7, 30)
@@ -41,12 +43,15 @@ def price_spec(anchor_fill: str = "zero", backward_fill: bool = True, keep_unlab
 
 
 def price_covariates(spark: SparkSession, tables_dir: str) -> list[Covariate]:
-    fuel = fuel_mix_daily(spark, tables_dir).where(F.col("area") == FUEL_AREA).select("date", *FUEL_COLUMNS)
+    """The covariates, each computed for the one area, facility or product that the price table uses."""
+    exports = read_table(spark, tables_dir, "generation_by_fuel").where(F.col("area") == FUEL_AREA)
+    fuel = write_table(fuel_mix(exports), table_path(spark, tables_dir, "price_fuel_mix")).select("date", *FUEL_COLUMNS)
     if fuel.limit(1).count() == 0:
         raise PriceInputError(f"no fuel mix rows for area {FUEL_AREA}")
-    storage = (storage_level_daily(spark, tables_dir).where(F.col("facility") == STORAGE_FACILITY)
-               .select("date", "level_pct"))
-    index = weather_index_daily(spark, tables_dir)
+    storage = facility_level(spark, tables_dir, STORAGE_FACILITY).select("date", "level_pct")
+    cells = read_table(spark, tables_dir, "weather_cells").where(F.col("product").isin(list(OUTLOOK_PRODUCTS)))
+    index = write_table(weather_indices(cells, read_table(spark, tables_dir, "population_cells")),
+                        table_path(spark, tables_dir, "price_outlooks"))
     covs = [Covariate("fuel mix", fuel, FUEL_COLUMNS), Covariate("storage", storage, ("level_pct",))]
     for product, name in OUTLOOK_PRODUCTS.items():
         covs.append(Covariate(f"outlook {product}",

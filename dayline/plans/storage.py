@@ -42,6 +42,16 @@ def storage_level_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(level_rows(records, profile), table_path(spark, tables_dir, "storage_daily"))
 
 
+def facility_level(spark: SparkSession, tables_dir: str, facility: str) -> DataFrame:
+    """Daily fill level of one facility, empty if it has no record; other facilities' pages are not parsed."""
+    pages = _pages(spark, tables_dir).where(F.col("facility") == facility)
+    records = write_table(used_fields(storage_records(pages)), table_path(spark, tables_dir, "facility_records"))
+    profile = facility_profile(records)
+    if not records.isEmpty():
+        check_profile(profile)
+    return write_table(level_rows(records, profile), table_path(spark, tables_dir, "facility_daily"))
+
+
 def storage_country_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily stock, volume and fill level per country and for the whole EU."""
     records = written_records(spark, tables_dir)
