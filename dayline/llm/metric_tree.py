@@ -27,6 +27,8 @@ from dayline.llm.scratch import stored
 _SLACK = 1e-7
 #: Doubles hold whole numbers exactly up to here, and 64 bits up to there.
 _EXACT, _LIMIT = 2.0 ** 52, 2.0 ** 62
+#: Blocks of queries that one task looks up in a shard.
+BLOCKS_A_TASK = 4
 
 
 @dataclass
@@ -157,26 +159,31 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
     query's own id is no candidate; scores beyond 2^62 count as 2^62; equal scores go by smaller id. With fewer
     candidates than ``k`` all are returned. Every block of queries meets every
     shard's tree; a query keeps ``k`` rows of each shard before they are merged.
+    The blocks of one shard are dealt to several tasks. They are shuffled, since all
+    of them together grow with the square of the vectors and would fill the driver.
     """
     shards = stored(_packed(vectors, shard_rows, "shard"), "shards")
     blocks = stored(_packed(queries, block_rows, "block"), "blocks")
-    n = shards.agg(F.max("part")).first()[0]
-    meeting = (blocks.select(F.col("ids").alias("query_ids"), F.col("data").alias("query_data"),
-                             F.explode(F.sequence(F.lit(0), F.lit(n or 0))).alias("part"))
-               .join(shards, "part").select("part", "ids", "data", "query_ids", "query_data"))
+    n_shards, n_deals = ((table.agg(F.max("part")).first()[0] or 0) // size + 1 for table, size in ((shards, 1), (blocks, BLOCKS_A_TASK)))
+    shard, deal = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (n_shards, n_deals))
+    held = shards.select("part", deal.alias("deal"), F.lit(False).alias("asks"), "ids", "data")
+    asked = blocks.select(shard.alias("shard"), F.floor(F.col("part") / BLOCKS_A_TASK).cast("int").alias("deal"), F.lit(True).alias("asks"), "ids", "data")
+    meeting = (held.union(asked).repartition(n_shards * n_deals, "part", "deal")
+               .sortWithinPartitions("part", "deal", "asks"))  # a shard comes before those who ask it
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         built, tree = None, None
         for batch in batches:
             for row in range(len(batch)):
-                part, ids, data, query_ids, query_data = (c[row].as_py() for c in batch.columns)
-                vectors, asked = ((np.frombuffer(i, np.int64), np.frombuffer(d, "<i8")) for i, d in ((ids, data), (query_ids, query_data)))
-                if built != part:
-                    built, tree = part, MetricTree(vectors[0], vectors[1].reshape(len(vectors[0]), -1).astype(np.int64))
-                found = [(int(q), i, s) for q, v in zip(asked[0], asked[1].reshape(len(asked[0]), -1), strict=True)
-                         for s, i in tree.search(v, k, int(q))]
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names=["query_id", "vec_id", "score"])
+                part, _, asks, ids, data = (c[row].as_py() for c in batch.columns)
+                ids = np.frombuffer(ids, np.int64)
+                rows = np.frombuffer(data, "<i8").reshape(len(ids), -1)
+                if not asks:
+                    built, tree = part, MetricTree(ids, rows.astype(np.int64))
+                elif built == part:
+                    found = [(int(q), i, s) for q, v in zip(ids, rows, strict=True) for s, i in tree.search(v, k, int(q))]
+                    if found:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names=["query_id", "vec_id", "score"])
 
     found = meeting.mapInArrow(run, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -104,6 +104,13 @@ def test_search_equals_all_products(spark):
     assert nearest_by_product(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_queries_of_a_search_do_not_pass_through_the_driver(spark):
+    vectors = whole_vectors(spark.createDataFrame([(i, [i / 100, 1.0]) for i in range(200)], "vec_id long, embedding array<float>"))
+    found = nearest_by_product(vectors, vectors, 3, shard_rows=50, block_rows=20)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 600
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
