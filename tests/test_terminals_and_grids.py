@@ -43,6 +43,22 @@ def test_regridding_equals_a_search_of_all_cells(spark, tmp_path):
     assert got == want
 
 
+def test_regridding_stores_no_row_for_each_cell_and_day(spark, tmp_path):
+    spots = [(lat / 4, lon / 4) for lat in range(6) for lon in range(6)]
+    days = [DAY + dt.timedelta(days=d) for d in range(20)]
+    cells = spark.createDataFrame([("a", d, *s, 1.0) for d in days for s in spots[:-1]] + [("a", days[0], *spots[-1], 37.0)],
+                                  "product string, date date, lat double, lon double, t_anom double")
+    stored = []
+
+    def store(table):
+        stored.append(write_table(table, str(tmp_path / "steps")))
+        return stored[-1]
+
+    got = regridded_index(cells, spark.createDataFrame([(*s, 1.0) for s in spots], "lat double, lon double, pop double"), store)
+    assert {r["date"]: r["index_pop"] for r in got.collect()} == {d: pytest.approx(2.0 if d == DAY else 1.0) for d in days}
+    assert sum(table.count() for table in stored[1:]) < len(days) * len(spots) / 2
+
+
 def test_port_load_splits_days_and_changes_of_berth(spark):
     at = lambda day, hour: dt.datetime(2024, 1, day, hour)
     calls = [("v1", "T", at(1, 12), at(2, 6)), ("v2", "T", at(2, 6), at(3, 0)), ("v3", "T", at(2, 5), at(2, 7)), ("v1", "T", at(5, 1), at(6, 0))]
