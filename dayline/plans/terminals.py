@@ -8,8 +8,7 @@ from dayline.operators.outages import outage_losses
 from dayline.operators.port_calls import port_load
 from dayline.plans.events import VESSEL_PORT_CALLS_SQL, vessel_port_calls
 from dayline.plans.series import FEEDGAS_SERIES_DAILY_SQL, feedgas_series_daily
-from dayline.session import table_path
-from dayline.sources.tables import read_table, write_table
+from dayline.sources.tables import read_table
 
 
 def outage_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,8 +37,7 @@ GROUP BY b.terminal, started, ended, n_days, base_bcf_d
 
 def terminal_port_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many carriers lie in each port per day, at most at one time, and for how many hours."""
-    # written once, since the load reads the calls several times
-    return port_load(write_table(vessel_port_calls(spark, tables_dir), table_path(spark, tables_dir, "port_calls")))
+    return port_load(vessel_port_calls(spark, tables_dir))
 
 
 TERMINAL_PORT_LOAD_SQL = f"""

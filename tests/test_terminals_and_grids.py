@@ -67,6 +67,16 @@ def test_port_load_splits_days_and_changes_of_berth(spark):
     assert got == [(dt.date(2024, 1, d), *x) for d, x in enumerate([(1, 1, 12.0), (3, 2, 26.0), (0, 0, 0.0), (0, 0, 0.0), (1, 1, 23.0), (0, 0, 0.0)], 1)]
 
 
+def test_port_load_counts_a_vessel_once_a_day_and_shuffles_no_row_for_each_day_of_a_stay(spark):
+    at = lambda day, hour: dt.datetime(2024, 1, 1) + dt.timedelta(days=day, hours=hour)
+    calls = [("v1", "T", at(0, 12), at(1000, 6)), ("v1", "T", at(1000, 8), at(1000, 10)), ("v2", "T", at(999, 0), at(1000, 7))]
+    rows = port_load(spark.createDataFrame(calls, "vessel_id string, terminal string, arrived timestamp_ntz, departed timestamp_ntz"))
+    got = [tuple(r)[2:] for r in rows.orderBy("date").collect()]
+    assert got == [(1, 1, 12.0)] + [(1, 1, 24.0)] * 998 + [(2, 2, 48.0), (2, 2, 15.0)]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("sequence(date")]  # days are made after the last shuffle
+
+
 def test_a_record_of_the_whole_counts_once(spark):
     rows = [(i, f"r{i}", f"f{i}", 1, 1, dt.datetime(2024, 1, 1), json.dumps({"data": [
         {"gasDayStart": "2024-01-01", "country": country, "gasInStorage": "50", "workingGasVolume": "100"}]}))
