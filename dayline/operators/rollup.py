@@ -70,16 +70,19 @@ def daily_event_counts(raw: DataFrame, keys: Sequence[str] = (), id_col: str | N
 
 
 def approx_daily_vessels(raw: DataFrame, keys: Sequence[str], id_col: str = "vessel_id",
-                         rsd: float = 0.02, time_columns: Sequence[str] = TIME_COLUMNS) -> DataFrame:
-    """HyperLogLog++ estimate of distinct vessels per key and day.
+                         log_registers: int = 12, time_columns: Sequence[str] = TIME_COLUMNS) -> DataFrame:
+    """HyperLogLog estimate of distinct vessels per key and day.
 
-    Fixed-size sketches merge map-side, so memory per group does not grow with
-    the fleet; ``rsd`` is the relative standard deviation of the estimate.
+    Sketches merge map-side. One holds the few vessels of a quiet day as a short
+    list, and at most 2^``log_registers`` bytes however large the fleet is (12: a
+    relative standard deviation of 0.02).
     """
     event_time = parse_event_time(first_non_null(raw, time_columns))
     kept = raw.select(*keys, F.to_date(event_time).alias("date"), id_col).where(F.col("date").isNotNull())
+    # hashes, since a sketch skips empty text
+    vessel = F.when(F.col(id_col).isNotNull(), F.xxhash64(id_col))
     return kept.groupBy(*keys, "date").agg(
-        F.approx_count_distinct(id_col, rsd).cast("bigint").alias("unique_vessels_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(vessel, log_registers)).cast("bigint").alias("unique_vessels_est"))
 
 
 def label_profile(raw: DataFrame, event_col: str = "event_type") -> DataFrame:

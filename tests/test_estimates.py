@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from dayline.operators.rollup import approx_daily_vessels
 from dayline.plans.events import terminal_event_rollup, unique_vessels_approx
 from dayline.plans.flow import approx_medians_of, flow_feature_build, long_features
 from dayline.sources.tables import read_dated_csv
@@ -22,6 +23,16 @@ def test_unique_vessels_estimate_within_bounds(spark, sf001):
     assert all(r["e"] == 0 for r in rows if r["x"] == 0)
 
 
+def test_vessel_sketches_of_quiet_days_are_small(spark):
+    # made-up events: one vessel with an empty id, one row without a vessel
+    rows = spark.createDataFrame([("T", "2024-01-01 00:00", v) for v in ("a", "a", "", None)] + [("U", "2024-01-01 00:00", None)],
+                                 "terminal string, time string, vessel_id string")
+    est = approx_daily_vessels(rows, ["terminal"], time_columns=["time"])
+    assert {r["terminal"]: r["unique_vessels_est"] for r in est.collect()} == {"T": 2, "U": 0}
+    # a fixed block of registers for each group would be part of the aggregation's row
+    assert "MS[" not in est._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sketch_medians_rank_close_to_middle(spark, sf0001):
     features = flow_feature_build(spark, sf0001)
     long = long_features(features).where(F.col("value").isNotNull())
