@@ -26,8 +26,6 @@ from dayline.llm.scratch import stored
 
 #: Bytes of UTF-8 that belong to words, lower-cased; all others become blanks.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-#: The same words in a regular expression, before lower-casing.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Text bytes hashed at a time.
 _PIECE = 3 << 20
 _ROWS = 256
@@ -65,6 +63,21 @@ def word_hashes(hasher: WordHasher, texts: list[str | None]) -> tuple[np.ndarray
     return np.concatenate([np.zeros(0, np.uint64), *hashes]), np.cumsum(counts)
 
 
+def word_count(text: bytes | None) -> int:
+    """Words in UTF-8 text: one begins wherever a byte of a word follows a blank or nothing."""
+    count = 0
+    for piece in _pieces((text or b"").translate(_PLAIN)):
+        inside = np.frombuffer(piece, np.uint8) != 32
+        count += int(np.count_nonzero(inside[1:] > inside[:-1])) + int(inside[:1].any())
+    return count
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _batches(batches):
+        counts = pa.array([word_count(text) for text in batch.column(2).to_pylist()], pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), counts], names=["doc_id", "text_key", "n_words"])
+
+
 def winnow(words: np.ndarray, starts: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the fingerprints: the smallest gram of every window, the last of equal ones."""
     spans = max(0, len(words) - window + 1)
@@ -203,7 +216,8 @@ def shared_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10
     both = (hits.withColumn("n_hit", covered).drop("passages").alias("h")
             .join(listed.alias("l"), F.expr("h.doc_id <=> l.doc_id AND h.text_key = l.text_key"))
             .select(F.col("h.doc_id").alias("_id"), F.col("h.text_key").alias("_key"), "n_hit", "spans", "items"))
-    counted = docs.select("doc_id", "text_key", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
+    counted = (docs.select("doc_id", "text_key", F.col("text").cast("binary"))
+               .mapInArrow(_word_counts, f"doc_id {id_type}, text_key long, n_words long"))
     return (counted.join(both, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("spans", F.array().cast("array<struct<first:bigint,end:bigint>>")).alias("spans"),

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from dayline.llm.contamination import shared_passages
+from dayline.llm.contamination import shared_passages, word_count
 from dayline.llm.filter_audit import audit_filters
 from dayline.llm.language_id import words_of
 from dayline.llm.metric_tree import nearest_by_product, whole_vectors
@@ -58,6 +58,12 @@ def one_apart(a, b):
     return a != b and any(a[:i] == b[:i] and a[i + same:] == b[i + 1:] for i in range(len(b)))
 
 
+def test_words_are_counted_by_their_bytes():
+    for text in ("", " ", "a", " Ab-1 \u00e9_x\u2003y", "\x00a\x7fb", "ab, " * (1 << 20)):
+        assert word_count(text.encode()) == len(WORD.findall(lower(text)))
+    assert word_count(None) == 0
+
+
 def test_spellings_equal_a_comparison_of_all_pairs(spark):
     draw = random.Random(4)
     words = {"".join(draw.choice("abÿ") for _ in range(draw.randint(4, 8))) for _ in range(150)} | {"é" * 5_000, "é" * 4_999}
